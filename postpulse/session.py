@@ -35,25 +35,27 @@ def build_session(app_name: str = "postpulse", master: str | None = None,
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    session is local, a fresh folder is created and recorded in the session so
-    later calls agree.  On a cluster an unset value is an error, since a
-    machine-local folder would not survive the loss of an executor.
+    session is local, a fresh folder is created once per application and used
+    for reliable checkpoints too.  On a cluster an unset value is an error,
+    since a machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_DIR_KEY} to a shared folder before running this job")
         root = tempfile.mkdtemp(prefix="postpulse-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    sc = spark.sparkContext
+        _LOCAL_ROOTS[sc.applicationId] = root
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root

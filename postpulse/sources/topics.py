@@ -46,7 +46,9 @@ def stream_topic(spark: SparkSession, path: str,
     New files are picked up as they land; ``max_files_per_trigger`` bounds the
     size of one micro-batch.
     """
-    if _is_file(spark, path):
+    if path.endswith("/*"):
+        pass
+    elif _is_file(spark, path):
         # A file stream lists a folder; a one-character glob class selects
         # exactly this file without making its parent the base path.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -67,16 +69,32 @@ def stream_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
             .select(*[f.name for f in TOPIC_RECORD_SCHEMA.fields]))
 
 
-def land_topic_slices(records: DataFrame, folder: str, slices: int) -> list[str]:
-    """Write topic records into ``slices`` arrival-ordered sub-folders.
+def arrival_slices(records: DataFrame, slices: int) -> list[DataFrame]:
+    """Splits topic records into ``slices`` consecutive arrival-time ranges.
 
-    Records are range-partitioned on arrival (timestamp, partition, offset), so
-    slice ``i`` holds earlier arrivals than slice ``i + 1``.  Streaming each
-    sub-folder in turn replays the topic in arrival order, one micro-batch per
-    slice.  Returns the sub-folder paths in order.
+    Boundaries are approximate quantiles of the arrival time, so slices are of
+    similar size; slice ``i`` holds only arrivals before those of slice ``i+1``.
     """
-    ranked = (records
-              .repartitionByRange(slices, "timestamp", "partition", "offset")
-              .withColumn("slice", F.spark_partition_id()))
-    ranked.write.mode("errorifexists").partitionBy("slice").parquet(folder)
-    return [f"{folder}/slice={i}" for i in range(slices)]
+    micros = F.unix_micros("timestamp")
+    bounds = records.select(micros.alias("t")).approxQuantile(
+        "t", [i / slices for i in range(1, slices)], 0.001)
+    index = F.lit(0)
+    for b in bounds:
+        index = index + (micros >= F.lit(int(b))).cast("int")
+    tagged = records.withColumn("_slice", index)
+    return [tagged.where(F.col("_slice") == i).drop("_slice") for i in range(slices)]
+
+
+def land_topic_slices(slices: list[DataFrame], folder: str, start: int = 0) -> list[str]:
+    """Writes record slices, one after another, as sub-folders of a landing folder.
+
+    Streaming ``folder`` with ``stream_topic(..., max_files_per_trigger=1)``
+    then replays the topic in arrival order as new files, one micro-batch per
+    file.  ``start`` numbers the sub-folders, so more slices can land later.
+    """
+    paths = []
+    for i, part in enumerate(slices, start):
+        path = f"{folder}/batch-{i:05d}"
+        part.coalesce(1).write.mode("errorifexists").parquet(path)
+        paths.append(path)
+    return paths

@@ -1,0 +1,63 @@
+"""Keyed tables maintained from micro-batches: the latest row per key wins.
+
+The table is a Parquet folder partitioned into hash buckets of the key.  Each
+micro-batch is reduced to one row per key, merged with the stored rows of the
+buckets it touches, and those buckets are rewritten with dynamic partition
+overwrite.  "Latest" is decided by ordering columns stored with each row (for
+example the record's arrival coordinates), not by the order batches arrive
+in, so replaying a micro-batch leaves the table unchanged.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postpulse.session import checkpoint_root
+
+DEFAULT_BUCKETS = 16
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def _latest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    values = [c for c in df.columns if c not in keys and c not in order]
+    best = F.max(F.struct(*order, *values)).alias("_best")
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c)
+                                                       for c in order + values])
+
+
+def upsert_latest(batch_df: DataFrame, path: str, keys: list[str], order: list[str],
+                  buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merges a micro-batch into the keyed table at ``path``."""
+    spark = batch_df.sparkSession
+    checkpoint_root(spark)
+    incoming = _latest(batch_df, keys, order).withColumn(
+        "bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    incoming = incoming.checkpoint()
+    if path_exists(spark, path):
+        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+        stored = (spark.read.parquet(path).where(F.col("bucket").isin(touched))
+                  .select(*incoming.columns))
+        merged = _latest(incoming.unionByName(stored), keys + ["bucket"], order)
+        # Reading and rewriting the same buckets needs the merge materialised
+        # first; a reliable checkpoint also cuts the lineage to the old files.
+        merged = merged.select(*incoming.columns).checkpoint()
+    else:
+        merged = incoming
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+
+
+def read_keyed_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The keyed table's rows; empty with ``schema`` when nothing was written yet."""
+    if not path_exists(spark, path):
+        if schema is None:
+            raise FileNotFoundError(path)
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop("bucket")
