@@ -45,10 +45,15 @@ def epoch_millis_to_time(c: Column | str) -> Column:
     does not parse, or a time outside years 1-9999, gives null.
     """
     millis = lenient_integer_text(c).try_cast("bigint")
-    # millis % 1000 keeps the sign of millis, so this truncates toward zero.
-    secs = ((millis - millis % 1000) / 1000).cast("bigint")
-    in_range = secs.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
-    return F.when(in_range, F.timestamp_seconds(secs))
+    # Casting to bigint truncates toward zero.  Every in-range millisecond
+    # count is below 2**53, so the double quotient is exact enough to truncate;
+    # the range test is written with one reference to keep the parse single.
+    seconds = millis / F.lit(1000.0)
+    # Quotients strictly between MIN - 1 and MAX + 1 truncate into [MIN, MAX].
+    middle = (MIN_EPOCH_SECONDS + MAX_EPOCH_SECONDS) / 2
+    half = (MAX_EPOCH_SECONDS - MIN_EPOCH_SECONDS + 2) / 2
+    in_range = F.abs(seconds - F.lit(middle)) < F.lit(half)
+    return F.when(in_range, F.timestamp_seconds(seconds.cast("bigint")))
 
 
 def parse_window_start(c: Column | str) -> Column:

@@ -38,10 +38,11 @@ def decode_values(records: DataFrame, schema: T.StructType,
     ``keep`` names record columns carried through unchanged.
     """
     parsed = F.from_json(F.col("value").cast("string"), schema)
-    return (records
-            .select(*keep, parsed.alias("_record"))
-            .select(*keep, *[F.col("_record").getField(f.name).alias(f.name)
-                             for f in schema.fields]))
+    # The parse runs inside a generator (inline of a one-element array), which
+    # yields exactly one row per record, null or malformed values included.
+    # A plain projection would let the optimizer push later filters on the
+    # decoded fields below it, re-parsing the JSON once per field they use.
+    return records.select(*keep, F.inline(F.array(parsed)))
 
 
 def decode_posts(records: DataFrame, fields: Sequence[str] = POST_FIELDS,

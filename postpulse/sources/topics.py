@@ -13,9 +13,21 @@ from pyspark.sql import functions as F
 from postpulse.schemas import TOPIC_RECORD_SCHEMA
 
 
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """All records of a topic stored as Parquet record files."""
-    return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path)
+def read_topic(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """All records of a topic stored as Parquet record files.
+
+    Decoding JSON values is the costly step of every topic job, and a scan
+    splits only on files and row groups.  A scan narrower than
+    ``min_partitions`` (default: the session's default parallelism) is spread
+    with a round-robin repartition so decoding uses every core.  Wide scans,
+    the normal case for large topics, are left as they are and cost no
+    shuffle.
+    """
+    df = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path)
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
 
 
 def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
