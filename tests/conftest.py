@@ -17,14 +17,18 @@ sys.path.insert(0, os.path.dirname(__file__))
 
 @pytest.fixture(scope="session")
 def spark():
+    import tempfile
+
     from pyspark.sql import SparkSession
 
+    warehouse = tempfile.mkdtemp(prefix="postpulse-warehouse-")
     builder = (SparkSession.builder.master("local[*]")
                .appName("postpulse-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.sql.warehouse.dir", warehouse))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
