@@ -30,8 +30,8 @@ def training_examples(events: DataFrame) -> DataFrame:
             .where(F.col("label").isin(*SENTIMENT_LABELS)))
 
 
-def sentiment_pipeline(num_features: int = 1 << 18, reg_param: float = 1e-4,
-                       max_iter: int = 60) -> Pipeline:
+def sentiment_pipeline(num_features: int = 1 << 16, reg_param: float = 1e-4,
+                       max_iter: int = 30) -> Pipeline:
     """Tokenise like the word-list rule, hash binary term features, fit a
     multinomial logistic regression."""
     tokenizer = RegexTokenizer(inputCol="text", outputCol="tokens",

@@ -25,9 +25,11 @@ def read_topic(spark: SparkSession, path: str, min_partitions: int | None = None
     """
     df = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path)
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df
+    try:
+        narrow = df.rdd.getNumPartitions() < target
+    except Exception:  # sessions without RDD access (e.g. remote clients)
+        narrow = False
+    return df.repartition(target) if narrow else df
 
 
 def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
