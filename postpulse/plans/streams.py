@@ -39,8 +39,8 @@ def _post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _landed_stream(spark: SparkSession, data_dir: str, folder: str, slices: int = SLICES,
                    table: str = "post_records") -> DataFrame:
     parts = arrival_slices(tables.topic(spark, data_dir, table), slices)
-    land_topic_slices(parts, f"{folder}/landing")
-    return stream_topic(spark, f"{folder}/landing/*", max_files_per_trigger=1)
+    files = land_topic_slices(parts, f"{folder}/landing")
+    return stream_topic(spark, f"{folder}/landing/*", max_files_per_trigger=files)
 
 
 def trend_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,14 +104,14 @@ def trend_stream_restart(spark: SparkSession, data_dir: str, stop_after: int = 2
     folders = jobs.SinkFolders(root)
     parts = arrival_slices(tables.topic(spark, data_dir, "post_records"), SLICES)
     landing = f"{root}/landing"
-    land_topic_slices(parts[:stop_after], landing)
+    files = land_topic_slices(parts[:stop_after], landing)
     first = jobs.start_trend_detection(
-        stream_topic(spark, f"{landing}/*", max_files_per_trigger=1), folders,
+        stream_topic(spark, f"{landing}/*", max_files_per_trigger=files), folders,
         jobs.AVAILABLE_NOW)
     jobs.await_all(spark, first)
-    land_topic_slices(parts[stop_after:], landing, start=stop_after)
+    land_topic_slices(parts[stop_after:], landing, start=stop_after, files_per_slice=files)
     second = jobs.start_trend_detection(
-        stream_topic(spark, f"{landing}/*", max_files_per_trigger=1), folders,
+        stream_topic(spark, f"{landing}/*", max_files_per_trigger=files), folders,
         jobs.AVAILABLE_NOW)
     jobs.await_all(spark, second)
     return jobs.final_trends(spark, folders.trend_topic)

@@ -99,16 +99,20 @@ def arrival_slices(records: DataFrame, slices: int) -> list[DataFrame]:
     return [tagged.where(F.col("_slice") == i).drop("_slice") for i in range(slices)]
 
 
-def land_topic_slices(slices: list[DataFrame], folder: str, start: int = 0) -> list[str]:
+def land_topic_slices(slices: list[DataFrame], folder: str, start: int = 0,
+                      files_per_slice: int | None = None) -> int:
     """Writes record slices, one after another, as sub-folders of a landing folder.
 
-    Streaming ``folder`` with ``stream_topic(..., max_files_per_trigger=1)``
-    then replays the topic in arrival order as new files, one micro-batch per
-    file.  ``start`` numbers the sub-folders, so more slices can land later.
+    Each slice is written by ``files_per_slice`` parallel tasks (default: the
+    session's default parallelism).  Streaming ``folder + "/*"`` with
+    ``stream_topic(..., max_files_per_trigger=files_per_slice)`` then replays
+    the topic in arrival order as new files, about one slice per micro-batch.
+    ``start`` numbers the sub-folders, so more slices can land later.  Returns
+    the number of files per slice.
     """
-    paths = []
+    if not slices:
+        return files_per_slice or 1
+    n = files_per_slice or slices[0].sparkSession.sparkContext.defaultParallelism
     for i, part in enumerate(slices, start):
-        path = f"{folder}/batch-{i:05d}"
-        part.coalesce(1).write.mode("errorifexists").parquet(path)
-        paths.append(path)
-    return paths
+        part.repartition(n).write.mode("errorifexists").parquet(f"{folder}/batch-{i:05d}")
+    return n
