@@ -24,39 +24,65 @@ def user_hashtag_links(posts: DataFrame) -> DataFrame:
             .select("user", "hashtag").distinct())
 
 
-def hashtag_components(links: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Components of an undirected graph: node, component (its smallest node).
+
+    Rounds alternate two steps until no link changes.  The first connects every larger
+    neighbour of a node with the smallest node around it, the second does so for every
+    smaller one.  This halves long chains again and again, so the number of rounds grows with
+    the logarithm of a component's length, and no step gathers a node's neighbours in one row.
+    Nodes that only link to themselves or to null are left out.
+    """
+    checkpoint_root(links.sparkSession)
+    edges = (links.where(F.col(left) != F.col(right))
+             .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+             .distinct().checkpoint())
+    state = _signature(edges)
+    while True:
+        both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        least = both.groupBy("high").agg(F.min("low").alias("least"))
+        around = least.select(F.col("high").alias("node"), F.least("high", "least").alias("least"))
+        upward = (edges.join(around, edges["low"] == around["node"])
+                  .select("high", "least").distinct())
+        lowest = upward.groupBy("high").agg(F.min("least").alias("lowest"))
+        edges = (upward.join(lowest, "high")
+                 .select(F.explode(F.array(F.struct(F.col("least").alias("high"), "lowest"),
+                                           F.struct("high", "lowest"))).alias("e"))
+                 .select("e.high", F.col("e.lowest").alias("low"))
+                 .where("high != low").distinct().checkpoint())
+        before, state = state, _signature(edges)
+        if state == before:
+            break
+    roots = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(roots)
+
+
+def _signature(edges: DataFrame) -> tuple:
+    """Number of the distinct links and sum of their hashes; equal when nothing changed."""
+    hashed = F.xxhash64("high", "low").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(hashed)).first())
+
+
+def hashtag_components(links: DataFrame) -> DataFrame:
     """Connected components of the bipartite user-hashtag graph, per hashtag.
 
-    Each hashtag starts labelled with itself.  One iteration gives every user
-    the smallest label among its hashtags, then every hashtag the smallest label
-    among its users.  Labels only decrease, and the loop stops when none
-    changes, leaving each hashtag labelled with the smallest hashtag of its
-    component.  Returns hashtag, component, component_hashtags, component_users.
+    Hashtags that one user posted under belong together: each is linked with the smallest
+    hashtag of that user, so a user adds no more links than posts.  Returns hashtag,
+    component (its smallest hashtag), component_hashtags, component_users.
     """
     checkpoint_root(links.sparkSession)
     links = links.checkpoint()
-    labels = links.select("hashtag").distinct().withColumn("label", F.col("hashtag")).checkpoint()
-    user_labels = None
-    for _ in range(max_iterations):
-        user_labels = (links.join(labels, "hashtag")
-                       .groupBy("user").agg(F.min("label").alias("label")))
-        updated = (links.join(user_labels, "user")
-                   .groupBy("hashtag").agg(F.min("label").alias("label"))
-                   .checkpoint())
-        changed = (updated.alias("n").join(labels.alias("o"), "hashtag")
-                   .where(F.col("n.label") != F.col("o.label")).count())
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("components did not converge; raise max_iterations")
-    user_labels = (links.join(labels, "hashtag")
-                   .groupBy("user").agg(F.min("label").alias("label")))
-    hashtag_sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_hashtags"))
-    user_sizes = user_labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_users"))
-    return (labels.join(hashtag_sizes, "label").join(user_sizes, "label")
-            .select("hashtag", F.col("label").alias("component"),
-                    "component_hashtags", "component_users"))
+    first = links.groupBy("user").agg(F.min("hashtag").alias("first_hashtag"))
+    components = connected_components(links.join(first, "user"), "hashtag", "first_hashtag")
+    labels = (links.select("hashtag").distinct()
+              .join(components.withColumnRenamed("node", "hashtag"), "hashtag", "left")
+              .select("hashtag", F.coalesce("component", "hashtag").alias("component"))
+              .checkpoint())
+    users = (first.join(labels, first["first_hashtag"] == labels["hashtag"])
+             .groupBy("component").agg(F.count(F.lit(1)).alias("component_users")))
+    hashtags = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_hashtags"))
+    return (labels.join(hashtags, "component").join(users, "component")
+            .select("hashtag", "component", "component_hashtags", "component_users"))
 
 
 def shared_user_rank(links: DataFrame, damping: float = DAMPING,
