@@ -6,9 +6,9 @@ bins borrow from full ones by optimal densification, so that two sets agree in a
 probability equal to their similarity, also when they are small.  Bins are joined into bands, and
 texts that agree in a whole band share a bucket.
 
-In a bucket, texts are compared with one centre only, never with each other, so the number of
-pairs is at most the number of texts times bands.  Every pair is confirmed on the full sets.
-Buckets that still hold several groups get new centres until a round finds no further link.
+In a bucket, texts are compared with a centre only, not with each other, so the number of pairs
+is at most the number of texts times bands.  Every pair is confirmed on the full sets.  Buckets
+that still hold several groups get more centres until a round finds no further link.
 Equal texts are one text from the start, whatever their number.
 """
 
@@ -99,6 +99,44 @@ def _similar(n: int, percent: int):
     return confirm
 
 
+def _new_links(placed: DataFrame, texts: DataFrame, tested: DataFrame | None, attempt: int,
+               confirm) -> tuple[DataFrame, DataFrame]:
+    """Links between groups (a, b) that this round confirms, and all pairs tested so far.
+
+    ``placed`` has bucket, node and group.  Only buckets with several groups are searched, and
+    only texts of different groups are compared.  The first two rounds have one centre for each
+    bucket, every later one eight times as many, chosen by hash.
+    """
+    centres = 8 ** max(0, attempt - 1)
+    placed = placed.withColumn("draw", F.xxhash64("node", "bucket", F.lit(attempt)))
+    buckets = (placed.groupBy("bucket")
+               .agg(F.min("draw").alias("first"), F.count(F.lit(1)).alias("n"),
+                    F.min("group").alias("least"), F.max("group").alias("most"))
+               .where("least != most").select("bucket", "first", "n"))
+    searched = placed.join(buckets, "bucket")
+    chosen = (F.col("draw") == F.col("first")) | (
+        F.pmod("draw", F.lit(1 << 20)) * F.col("n") < (centres - 1) * (1 << 20))
+    centre = searched.where(chosen).select("bucket", F.col("node").alias("centre"),
+                                           F.col("group").alias("centre_group"))
+    one, other = (F.struct(F.col(text).alias("text"), F.col(group).alias("group"))
+                  for text, group in (("node", "group"), ("centre", "centre_group")))
+    pairs = (searched.join(centre, "bucket").where("group != centre_group")
+             .select(F.least(one, other).alias("x"), F.greatest(one, other).alias("y"))
+             .select(F.col("x.text").alias("left"), F.col("y.text").alias("right"),
+                     F.col("x.group").alias("a"), F.col("y.group").alias("b")))
+    if attempt == 0:  # most texts are linked by their first pair, which settles their buckets
+        pairs = (pairs.groupBy("left").agg(F.min(F.struct("right", "a", "b")).alias("pair"))
+                 .select("left", "pair.*"))
+    else:
+        pairs = pairs.distinct().join(tested, ["left", "right"], "left_anti")
+    judged = (pairs.join(texts.toDF("left", "left_text"), "left")
+              .join(texts.toDF("right", "right_text"), "right")
+              .select("left", "right", "a", "b", confirm("left_text", "right_text").alias("linked"))
+              .checkpoint())
+    seen = judged.select("left", "right")
+    return judged.where("linked").select("a", "b"), seen if tested is None else tested.union(seen)
+
+
 def text_node(text: Column | str) -> Column:
     """A key that equal texts share: the 16 bytes of their MD5 sum."""
     return F.unhex(F.md5(utf8(text)))
@@ -121,31 +159,16 @@ def near_duplicate_texts(documents: DataFrame, text_column: str = "text", shingl
     candidates = members.select("node").distinct()
     compared = (texts.join(candidates, "node", "left_semi")
                 .groupBy("node").agg(F.first("text").alias("text")).checkpoint())
-    confirm = _similar(shingle_words, percent)
     groups = candidates.select("node", F.col("node").alias("group")).checkpoint()
-    links, tested, attempt = None, None, 0
+    tested, attempt = None, 0
     while True:
-        placed = members.join(groups, "node")
-        centres = (placed.groupBy("bucket")
-                   .agg(F.min(F.struct(F.xxhash64("node", "bucket", F.lit(attempt)), "node", "group"))
-                        .alias("centre"), F.min("group").alias("least"), F.max("group").alias("most"))
-                   .where("least != most"))
-        pairs = (placed.join(centres, "bucket").where(F.col("group") != F.col("centre.group"))
-                 .select(F.least("node", "centre.node").alias("a"),
-                         F.greatest("node", "centre.node").alias("b")))
-        # Most texts are linked by their first pair, which settles their other buckets.
-        pairs = (pairs.groupBy("a").agg(F.min("b").alias("b")) if attempt == 0
-                 else pairs.distinct().join(tested, ["a", "b"], "left_anti"))
-        judged = (pairs.join(compared.toDF("a", "text_a"), "a")
-                  .join(compared.toDF("b", "text_b"), "b")
-                  .select("a", "b", confirm("text_a", "text_b").alias("linked")).checkpoint())
-        found = judged.where("linked").select("a", "b")
+        found, tested = _new_links(members.join(groups, "node"), compared, tested, attempt,
+                                   _similar(shingle_words, percent))
         if attempt and found.isEmpty():
             break
-        tested = judged.select("a", "b") if tested is None else tested.union(judged.select("a", "b"))
-        links = found if links is None else links.union(found)
-        groups = (candidates.join(connected_components(links, "a", "b"), "node", "left")
-                  .select("node", F.coalesce("component", "node").alias("group")).checkpoint())
+        merged = connected_components(found, "a", "b").withColumnRenamed("node", "group")
+        groups = (groups.join(merged, "group", "left")
+                  .select("node", F.coalesce("component", "group").alias("group")).checkpoint())
         attempt += 1
     return (sketches.join(groups, "node", "left")
             .select("node", "n_shingles", F.coalesce("group", "node").alias("group")))

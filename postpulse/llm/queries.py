@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postpulse.llm import decontamination
 from postpulse.llm import near_duplicates as near
 from postpulse.llm import (importance_sampling, line_templates, packing, personal_data,
-                           quality_rules, secrets, sharding)
+                           quality_rules, repeated_passages, secrets, sharding)
 from postpulse.llm.tables import read_table, utf8
 
 
@@ -97,6 +97,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality_rules.MEASURES, failed.alias("base_failed"), "kept")
 
 
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur elsewhere."""
+    found = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of word pairs share 80 % of their union."""
     return near.near_duplicate_documents(read_table(spark, data_dir, "documents"),

@@ -181,3 +181,21 @@ def test_near_duplicates(spark, odd, texts):
     expected = Counter((i, len(sets[n]), least.get(root(n), i) if sets[n] else i)
                        for n, (i, _) in enumerate(texts))
     assert rows(queries.near_duplicate_groups(spark, odd), "n_shingles", "component_id") == expected
+
+
+def test_repeated_passages(spark, odd, texts):
+    data, length = [(i, (t or "").encode()) for i, t in texts], 400
+    counts = Counter(hash(t[i:i + length]) for _, t in data for i in range(len(t) - length + 1))
+    expected = Counter()
+    for doc_id, text in data:
+        kept, spans, end = bytearray(), 0, 0  # end: of the last repeated string
+        for i, byte in enumerate(text):
+            if i + length <= len(text) and counts[hash(text[i:i + length])] > 1:
+                spans += i > end or not end  # one that starts right at the end joins on
+                end = i + length
+            if i >= end:
+                kept.append(byte)
+        expected[doc_id, len(text), len(text) - len(kept), spans,
+                 hashlib.sha256(kept).hexdigest()] += 1
+    assert rows(queries.without_repeated_passages(spark, odd), "n_bytes", "n_removed", "n_spans",
+                "kept_sha256") == expected
