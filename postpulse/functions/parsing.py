@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # Java regex classes: \s would also be ASCII-only, but spelling it out keeps the
 # rule visible.  Group 1 is the signed integer part.
 _ASCII_WS = "[ \\t\\n\\x0B\\f\\r]*"
-LENIENT_NUMBER_PATTERN = f"^{_ASCII_WS}([+-]?[0-9]+)(\\.[0-9]+)?{_ASCII_WS}$"
+LENIENT_NUMBER_PATTERN = f"^{_ASCII_WS}([+-]?[0-9]+)(\\.[0-9]+)?{_ASCII_WS}\\z"
 
 # Whole seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z.
 MIN_EPOCH_SECONDS = -62135596800
@@ -28,6 +28,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_hour(c: Column | str) -> Column:
+    """The start of a time's UTC hour, whatever the session's time zone."""
+    seconds = F.unix_seconds(_col(c))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
 def lenient_integer_text(c: Column | str) -> Column:
     """The signed integer part of a lenient number, or an empty string."""
     return F.regexp_extract(_col(c), LENIENT_NUMBER_PATTERN, 1)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import is_alert, lexicon_hits, sentiment_label
+from postpulse.functions.parsing import utc_hour
 from postpulse.functions.text import (
     LABEL_NEGATIVE,
     LABEL_NEUTRAL,
@@ -57,7 +58,7 @@ def user_activity_summary(posts: DataFrame) -> DataFrame:
 def hourly_hashtag_summary(posts: DataFrame) -> DataFrame:
     """Per hashtag and UTC event hour: posts, distinct users, likes and alerts."""
     base = (posts.where(F.col("hashtag").isNotNull() & F.col("event_time").isNotNull())
-            .select("hashtag", F.date_trunc("hour", "event_time").alias("hour_start"),
+            .select("hashtag", utc_hour("event_time").alias("hour_start"),
                     "user", "like_count", is_alert("text", "sensitive").alias("alert")))
     per_user = base.groupBy("hashtag", "hour_start", "user").agg(
         F.count(F.lit(1)).alias("posts"),

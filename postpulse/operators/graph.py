@@ -86,7 +86,7 @@ def hashtag_components(links: DataFrame) -> DataFrame:
 
 
 def shared_user_rank(links: DataFrame, damping: float = DAMPING,
-                     tolerance: float = 1e-7, max_iterations: int = 200) -> DataFrame:
+                     tolerance: float = 1e-6) -> DataFrame:
     """Random-walk importance of hashtags linked by shared users.
 
     Hashtags g and h are linked with weight w(g, h), the number of distinct
@@ -112,7 +112,7 @@ def shared_user_rank(links: DataFrame, damping: float = DAMPING,
     if n == 0:
         return nodes.select("hashtag", F.lit(0.0).alias("rank"))
     ranks = nodes.select("hashtag", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         state = ranks.join(nodes, "hashtag").withColumn(
             "x", F.when(F.col("weight") > 0, F.col("rank") / F.col("weight"))
             .otherwise(F.lit(0.0)))

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.parsing import utc_hour
 from postpulse.functions.text import ASCII_WHITESPACE_RUN, SENTIMENT_LABELS
 
 
@@ -79,59 +80,50 @@ def held_out_accuracy(events: DataFrame, test_fraction: float = 0.2, seed: int =
     return float(row[0] or 0.0), int(row[1])
 
 
-def hourly_counts(posts: DataFrame, until: F.Column | None = None) -> DataFrame:
-    """Posts per hashtag per UTC event hour, with zero-count hours filled in.
+def hourly_counts(posts: DataFrame) -> DataFrame:
+    """Posts per hashtag and UTC event hour, for hours with a post.
 
-    Every hashtag gets a dense series from its first hour to the last hour of
-    the whole input (a per-hashtag ``sequence``, bounded by the time span).
+    An event time more than an hour after the post's arrival is a wrong date, not an
+    observation, and would move the hour to forecast; such posts are left out.
     """
-    base = (posts.where(F.col("hashtag").isNotNull() & F.col("event_time").isNotNull())
-            .groupBy("hashtag", F.date_trunc("hour", "event_time").alias("hour"))
+    known = posts.where("hashtag IS NOT NULL AND event_time <= arrival + INTERVAL 1 HOUR")
+    return (known.groupBy("hashtag", utc_hour("event_time").alias("hour"))
             .agg(F.count(F.lit(1)).alias("posts")))
-    last_hour = base.agg(F.max("hour")).first()[0]
-    if last_hour is None:
-        return base
-    spans = (base.groupBy("hashtag").agg(F.min("hour").alias("first"))
-             .select("hashtag", F.explode(F.sequence(
-                 "first", F.lit(last_hour).cast("timestamp"),
-                 F.expr("INTERVAL 1 HOUR"))).alias("hour")))
-    return (spans.join(base, ["hashtag", "hour"], "left")
-            .select("hashtag", "hour", F.coalesce("posts", F.lit(0)).alias("posts")))
 
 
 def hashtag_volume_forecast(series: DataFrame, decay: float = 0.7) -> DataFrame:
-    """Next-hour post forecast per hashtag from its dense hourly series.
+    """Next-hour post forecast per hashtag from its hourly counts.
 
-    Fits posts = a + b * t by least squares with weight ``decay ** age`` (age in
-    hours before the series' last hour), then evaluates at the next hour and
-    clips at zero.  The weighted sums are one aggregation per hashtag.
+    Fits posts = a + b * t by least squares with weight ``decay ** age`` (age in hours before
+    the last hour of the whole series), then evaluates at the next hour and clips at zero.  A
+    hashtag's history runs from its first hour to that last hour.  Hours without posts add
+    nothing to the sums over posts, and the sums over weights have a closed form, so missing
+    hours need no rows.
     """
-    last = series.groupBy("hashtag").agg(F.max("hour").alias("last_hour"))
-    t = -((F.unix_seconds("last_hour") - F.unix_seconds("hour")) / 3600.0)
-    w = F.pow(F.lit(decay), -t)
-    y = F.col("posts").cast("double")
-    sums = (series.join(last, "hashtag")
-            .select("hashtag", "last_hour", t.alias("t"), w.alias("w"), y.alias("y"),
-                    F.when(F.col("hour") == F.col("last_hour"), F.col("posts"))
-                    .alias("last_posts"))
-            .groupBy("hashtag", "last_hour")
-            .agg(F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("t")).alias("swt"),
-                 F.sum(F.col("w") * F.col("t") * F.col("t")).alias("swtt"),
-                 F.sum(F.col("w") * F.col("y")).alias("swy"),
-                 F.sum(F.col("w") * F.col("t") * F.col("y")).alias("swty"),
-                 F.max("last_posts").alias("last_hour_posts"),
-                 F.count(F.lit(1)).alias("history_hours")))
+    last = series.agg(F.max("hour")).first()[0]
+    last_hour = F.lit(last).cast("timestamp")
+    age = (F.unix_seconds(last_hour) - F.unix_seconds("hour")) / 3600.0
+    weighted = F.pow(F.lit(decay), age) * F.col("posts")
+    n, d = F.col("history_hours").cast("double"), decay
+    dn = F.pow(F.lit(d), n)
+    # Sums of d**k, k * d**k and k**2 * d**k over the ages k from 0 to n - 1.
+    sw = (1 - dn) / (1 - d)
+    swk = (d - n * dn + (n - 1) * dn * d) / (1 - d) ** 2
+    swkk = (d + d * d - n * n * dn + (2 * n * n - 2 * n - 1) * dn * d
+            - (n - 1) * (n - 1) * dn * d * d) / (1 - d) ** 3
+    sums = (series.groupBy("hashtag")
+            .agg(F.sum(weighted).alias("swy"), F.sum(-age * weighted).alias("swty"),
+                 F.coalesce(F.max(F.when(age == 0, F.col("posts"))), F.lit(0)).alias("last_hour_posts"),
+                 (F.max(age) + 1).cast("bigint").alias("history_hours"))
+            .withColumns({"sw": sw, "swt": -swk, "swtt": swkk}))
     denom = F.col("sw") * F.col("swtt") - F.col("swt") * F.col("swt")
-    slope = F.when(F.abs(denom) > 1e-12,
+    slope = F.when(F.col("history_hours") > 1,
                    (F.col("sw") * F.col("swty") - F.col("swt") * F.col("swy")) / denom
                    ).otherwise(F.lit(0.0))
     level = (F.col("swy") - F.col("slope") * F.col("swt")) / F.col("sw")
-    return (sums.withColumn("slope", slope)
-            .withColumn("level", level)
-            .select("hashtag",
-                    (F.col("last_hour") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
+    return (sums.withColumn("slope", slope).withColumn("level", level)
+            .select("hashtag", (last_hour + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
                     F.greatest(F.lit(0.0), F.col("level") + F.col("slope"))
                     .alias("forecast_posts"),
                     F.col("last_hour_posts").cast("bigint").alias("last_hour_posts"),
-                    F.col("slope").alias("trend_per_hour"),
-                    "history_hours"))
+                    F.col("slope").alias("trend_per_hour"), "history_hours"))

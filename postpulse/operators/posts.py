@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import epoch_millis_to_time, parse_int32
+from postpulse.functions.parsing import utc_hour
 from postpulse.operators.records import decode_posts
 from postpulse.schemas import POST_FIELDS
 
@@ -61,11 +62,9 @@ def split_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = F.from_json(F.col("value").cast("string"),
                          "user string, text string, hashtag string, likes string, "
                          "timestamp string, sensitive string")
-    decoded = records.withColumn("_p", parsed).select(
-        "*", *[F.col("_p").getField(f).alias(f"_{f}") for f in POST_FIELDS])
-    renamed = decoded.select(
-        *[F.col(c) for c in records.columns],
-        *[F.col(f"_{f}").alias(f"post_{f}") for f in POST_FIELDS])
+    # A generator keeps the parse from being repeated for each field.
+    renamed = records.select("*", F.inline(F.array(parsed)).alias(
+        *[f"post_{f}" for f in POST_FIELDS]))
     checked = renamed.select(
         "*", epoch_millis_to_time("post_timestamp").alias("_event_time"))
     unreadable = F.lit(True)
@@ -96,7 +95,7 @@ def late_posts_report(posts: DataFrame, late_after_seconds: float = 60.0) -> Dat
     """
     delay = (F.unix_micros("arrival") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return (posts.where(F.col("event_time").isNotNull())
-            .select(F.date_trunc("hour", "event_time").alias("hour_start"),
+            .select(utc_hour("event_time").alias("hour_start"),
                     delay.alias("delay"))
             .groupBy("hour_start")
             .agg(F.count(F.lit(1)).alias("posts"),
@@ -104,7 +103,7 @@ def late_posts_report(posts: DataFrame, late_after_seconds: float = 60.0) -> Dat
                  F.max("delay").alias("max_delay_seconds")))
 
 
-_ASCII_EDGE_WS = "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$"
+_ASCII_EDGE_WS = "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+\\z"
 
 
 def hashtag_case_variants(posts: DataFrame) -> DataFrame:

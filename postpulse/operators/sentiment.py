@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import lexicon_hits, sentiment_label, sentiment_score
+from postpulse.functions.parsing import utc_hour
 from postpulse.functions.text import (
     NEGATIVE_WORDS,
     POSITIVE_WORDS,
@@ -76,6 +77,6 @@ def hashtag_sentiment_hourly(posts: DataFrame) -> DataFrame:
     """Per hashtag and UTC event hour, posts labelled positive, negative, neutral."""
     scored = with_sentiment(posts.where(F.col("hashtag").isNotNull()
                                         & F.col("event_time").isNotNull()))
-    return (scored.groupBy("hashtag", F.date_trunc("hour", "event_time").alias("hour_start"))
+    return (scored.groupBy("hashtag", utc_hour("event_time").alias("hour_start"))
             .agg(*[F.count_if(F.col("sentiment") == F.lit(label)).alias(label)
                    for label in SENTIMENT_LABELS]))

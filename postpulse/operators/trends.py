@@ -121,14 +121,15 @@ def trending_sentiment_mix(posts: DataFrame, threshold: int = TREND_THRESHOLD,
     """
     pos = lexicon_hits("text", POSITIVE_WORDS)
     neg = lexicon_hits("text", NEGATIVE_WORDS)
-    labelled = _windowed(posts, size, slide).withColumn(
-        "sentiment", F.when(F.col("text").isNotNull(), sentiment_label(pos, neg)))
+    # Labelled before the windows, which triple the posts.
+    labelled = _windowed(posts.withColumn(
+        "sentiment", F.when(F.col("text").isNotNull(), sentiment_label(pos, neg))), size, slide)
     return (labelled.groupBy("window", "hashtag")
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.count_if(F.col("sentiment") == LABEL_POSITIVE).alias("positivo"),
                  F.count_if(F.col("sentiment") == LABEL_NEGATIVE).alias("negativo"),
                  F.count_if(F.col("sentiment") == LABEL_NEUTRAL).alias("neutro"),
-                 F.count_if(F.col("text").isNull()).alias("no_text"))
+                 F.count_if(F.col("sentiment").isNull()).alias("no_text"))
             .where(F.col("posts") > threshold)
             .select("hashtag", F.col("window.start").alias("window_start"), "posts",
                     "positivo", "negativo", "neutro", "no_text"))

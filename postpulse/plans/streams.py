@@ -26,10 +26,18 @@ from postpulse.schemas import (
 from postpulse.session import run_folder
 from postpulse.sources import arrival_slices, land_topic_slices, stream_topic
 from postpulse.streaming import jobs
-from postpulse.streaming.sinks import BatchCounter, counted, table_folder_sink
+from postpulse.streaming.sinks import (
+    TOPIC_FOLDER_SCHEMA,
+    BatchCounter,
+    counted,
+    read_written,
+    table_folder_sink,
+)
 from postpulse.streaming.upsert import read_keyed_table, upsert_latest
 
 SLICES = 4
+SENTIMENT_TABLE_SCHEMA = ("text string, sentiment string, confidence double, timestamp timestamp, "
+                          "created_at timestamp, run string, batch_id bigint")
 
 
 def _post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +66,7 @@ def sentiment_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = jobs.start_sentiment_analysis(_post_stream(spark, data_dir), folders,
                                             jobs.AVAILABLE_NOW)
     jobs.await_all(spark, queries)
-    published = rec.decode_values(spark.read.parquet(folders.sentiment_topic),
+    published = rec.decode_values(read_written(spark, folders.sentiment_topic, TOPIC_FOLDER_SCHEMA),
                                   SENTIMENT_EVENT_TEXT_SCHEMA, keep=())
     return published.select("user", "hashtag", "sentiment", "score", "text")
 
@@ -69,7 +77,7 @@ def alert_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = jobs.start_alert_detection(_post_stream(spark, data_dir), folders,
                                          DEFAULT_RECIPIENT, jobs.AVAILABLE_NOW)
     jobs.await_all(spark, queries)
-    return rec.decode_values(spark.read.parquet(folders.alert_topic), ALERT_EVENT_SCHEMA,
+    return rec.decode_values(read_written(spark, folders.alert_topic, TOPIC_FOLDER_SCHEMA), ALERT_EVENT_SCHEMA,
                              keep=())
 
 
@@ -139,10 +147,13 @@ def serving_sink_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = jobs.start_sentiment_analysis(_landed_stream(spark, data_dir, root), folders,
                                             jobs.AVAILABLE_NOW)
     jobs.await_all(spark, queries)
-    table = spark.read.parquet(folders.sentiment_table)
-    replay = table.where(F.col("batch_id") == 0).drop("batch_id").checkpoint()
-    counted("sentiment_table", table_folder_sink(folders.sentiment_table))(replay, 0)
-    return spark.read.parquet(folders.sentiment_table)
+    table = read_written(spark, folders.sentiment_table, SENTIMENT_TABLE_SCHEMA)
+    replay = table.where(F.col("batch_id") == 0).checkpoint()
+    first = replay.select("run").first()
+    if first:
+        write = table_folder_sink(folders.sentiment_table, run=first.run)
+        counted("sentiment_table", write)(replay.drop("run", "batch_id"), 0)
+    return read_written(spark, folders.sentiment_table, SENTIMENT_TABLE_SCHEMA).drop("run")
 
 
 def trend_window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,23 +13,15 @@ from pyspark.sql import functions as F
 from postpulse.schemas import TOPIC_RECORD_SCHEMA
 
 
-def read_topic(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """All records of a topic stored as Parquet record files.
-
-    Decoding JSON values is the costly step of every topic job, and a scan
-    splits only on files and row groups.  A scan narrower than
-    ``min_partitions`` (default: the session's default parallelism) is spread
-    with a round-robin repartition so decoding uses every core.  Wide scans,
-    the normal case for large topics, are left as they are and cost no
-    shuffle.
-    """
-    df = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path)
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    try:
-        narrow = df.rdd.getNumPartitions() < target
-    except Exception:  # sessions without RDD access (e.g. remote clients)
-        narrow = False
-    return df.repartition(target) if narrow else df
+def read_topic(spark: SparkSession, path: str) -> DataFrame:
+    """All records of a topic stored as Parquet record files."""
+    return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path)
+
+
+def kafka_records(df: DataFrame) -> DataFrame:
+    """Kafka's own columns under the names that topic records have here."""
+    return (df.withColumnRenamed("timestampType", "timestamp_type")
+            .select(*[f.name for f in TOPIC_RECORD_SCHEMA.fields]))
 
 
 def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
@@ -37,13 +29,13 @@ def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str) ->
 
     Needs the Kafka connector on the classpath.
     """
-    return (spark.read.format("kafka")
+    return kafka_records(
+            spark.read.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
             .option("endingOffsets", "latest")
-            .load()
-            .select(*[f.name for f in TOPIC_RECORD_SCHEMA.fields]))
+            .load())
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -75,12 +67,12 @@ def stream_topic(spark: SparkSession, path: str,
 def stream_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                        starting_offsets: str = "latest") -> DataFrame:
     """A Kafka topic as a stream.  A first start begins at the latest offset."""
-    return (spark.readStream.format("kafka")
+    return kafka_records(
+            spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", topic)
             .option("startingOffsets", starting_offsets)
-            .load()
-            .select(*[f.name for f in TOPIC_RECORD_SCHEMA.fields]))
+            .load())
 
 
 def arrival_slices(records: DataFrame, slices: int) -> list[DataFrame]:

@@ -26,8 +26,10 @@ from postpulse.operators import trends as trend_ops
 from postpulse.operators.posts import prepare_posts
 from postpulse.schemas import ALERTS_TOPIC, SENTIMENT_TOPIC, TRENDS_TOPIC
 from postpulse.streaming.sinks import (
+    TOPIC_FOLDER_SCHEMA,
     BatchCounter,
     counted,
+    read_written,
     table_folder_sink,
     topic_folder_sink,
 )
@@ -177,8 +179,8 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery],
               until_all_done: bool = True) -> None:
     """Waits on the queries together and re-raises the first failure.
 
-    With continuous triggers the call returns only when a query stops; any
-    query's failure stops the wait.  With ``availableNow`` every query ends by
+    With continuous triggers the call returns when one of the queries stops or
+    fails; the others are then stopped as well.  With ``availableNow`` every query ends by
     itself and all are awaited.
     """
     if until_all_done:
@@ -187,7 +189,11 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery],
             if q.exception() is not None:
                 raise q.exception()
     else:
-        spark.streams.awaitAnyTermination()
+        while all(q.isActive for q in queries):
+            spark.streams.resetTerminated()  # else a query that ended earlier ends the wait
+            spark.streams.awaitAnyTermination(60)
+        for q in queries:
+            q.stop()
         for q in queries:
             if q.exception() is not None:
                 raise q.exception()
@@ -199,7 +205,7 @@ def decode_trend_topic(spark: SparkSession, path: str) -> DataFrame:
               "window_start timestamp, window_end timestamp")
     parsed = F.from_json(F.col("value").cast("string"), schema,
                          {"timestampFormat": rec.WIRE_TIMESTAMP_FORMAT})
-    return spark.read.parquet(path).select("batch_id", parsed.alias("t")).select(
+    return read_written(spark, path, TOPIC_FOLDER_SCHEMA).select("batch_id", parsed.alias("t")).select(
         "batch_id", "t.*")
 
 

@@ -12,18 +12,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.session import path_exists
+
+#: The session property that holds the running stream's id.
+STREAM_ID = "sql.streaming.queryId"
+
 BatchSink = Callable[[DataFrame, int], None]
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int,
-                          extra_partitions: dict[str, str] | None = None) -> None:
-    """Writes ``df`` as the ``batch_id`` partition of a Parquet table, replacing
-    an earlier write of the same partition only."""
-    out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    cols = ["batch_id"]
+                          extra_partitions: dict[str, str] | None = None,
+                          run: str | None = None) -> None:
+    """Writes ``df`` as one (run, batch_id) partition of a Parquet table, replacing an
+    earlier write of the same partition only.
+
+    Batch ids start again at 0 with a new checkpoint.  ``run`` tells such runs apart: it is
+    the id of the stream, which Spark keeps in the checkpoint, unless given.
+    """
+    run = run or df.sparkSession.sparkContext.getLocalProperty(STREAM_ID) or "none"
+    out = df.withColumns({"run": F.lit(run), "batch_id": F.lit(batch_id).cast("bigint")})
+    cols = ["run", "batch_id"]
     for name, value in (extra_partitions or {}).items():
         out = out.withColumn(name, F.lit(value))
         cols.insert(0, name)
@@ -33,6 +44,13 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int,
      .parquet(path))
 
 
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What sinks wrote to a folder; empty if they had nothing to write."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 class BatchCounter:
     """Records the rows each sink wrote in each non-empty micro-batch.
 
@@ -48,12 +66,15 @@ class BatchCounter:
         write_batch_partition(df.drop("sink"), self.path, batch_id, {"sink": sink})
 
     def read(self, spark) -> DataFrame:
-        return spark.read.parquet(self.path).select("sink", "batch_id", "rows")
+        return read_written(spark, self.path, "rows bigint, sink string, batch_id bigint").select(
+            "sink", "batch_id", "rows")
 
 
 def counted(name: str, write: Callable[[DataFrame, int], None],
             counter: BatchCounter | None = None) -> BatchSink:
-    """Wraps a write so empty batches are skipped and row counts recorded.
+    """Wraps a write so that the row counts of non-empty batches are recorded.
+
+    Empty batches are written as well, so that a quiet stream still has a table.
 
     The batch is cached once so counting and writing do not evaluate it twice.
     """
@@ -61,16 +82,18 @@ def counted(name: str, write: Callable[[DataFrame, int], None],
         batch_df.persist()
         try:
             rows = batch_df.count()
-            if rows == 0:
-                return
             write(batch_df, batch_id)
-            if counter is not None:
+            if counter is not None and rows:
                 counter.record(batch_df.sparkSession, name, batch_id, rows)
         finally:
             batch_df.unpersist()
     return sink
 
 
+#: Columns of a topic that a folder sink writes.
+TOPIC_FOLDER_SCHEMA = "key binary, value binary, topic string, run string, batch_id bigint"
+
+
 def topic_folder_sink(path: str, topic: str) -> Callable[[DataFrame, int], None]:
     """Publishes [key, value] records to a topic kept as a Parquet folder."""
     def write(batch_df: DataFrame, batch_id: int) -> None:
@@ -95,10 +118,10 @@ def kafka_topic_sink(bootstrap_servers: str, topic: str) -> Callable[[DataFrame,
     return write
 
 
-def table_folder_sink(path: str) -> Callable[[DataFrame, int], None]:
+def table_folder_sink(path: str, run: str | None = None) -> Callable[[DataFrame, int], None]:
     """Appends rows to a serving table kept as a Parquet folder, idempotently."""
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch_df, path, batch_id)
+        write_batch_partition(batch_df, path, batch_id, run=run)
     return write
 
 

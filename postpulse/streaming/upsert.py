@@ -13,18 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.session import checkpoint_root
+from postpulse.session import checkpoint_root, path_exists
 
 DEFAULT_BUCKETS = 16
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _latest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     values = [c for c in df.columns if c not in keys and c not in order]
     best = F.max(F.struct(*order, *values)).alias("_best")

@@ -87,3 +87,10 @@ def test_rank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for t, v in want.items():
         assert abs(got[t] - v) <= 1e-4 * v, t
+
+
+def test_long_chain_is_one_component(spark):
+    links = [(f"user{i:03}", f"#tag{i + j:03}") for i in range(300) for j in (0, 1)]
+    found = hashtag_components(spark.createDataFrame(links, "user string, hashtag string"))
+    assert {(r.component, r.component_hashtags, r.component_users)
+            for r in found.collect()} == {("#tag000", 301, 300)}

@@ -38,10 +38,13 @@ def test_forecast_matches_weighted_least_squares(spark):
     assert row.forecast_hour == base + dt.timedelta(hours=6)
 
 
-def test_hourly_series_is_dense(spark, sf0001):
-    series = learning.hourly_counts(tables.posts(spark, sf0001))
-    spans = series.groupBy("hashtag").agg({"hour": "min", "*": "count"}).collect()
-    last = series.agg({"hour": "max"}).first()[0]
-    for r in spans:
-        hours = int((last - r["min(hour)"]).total_seconds() // 3600) + 1
-        assert r["count(1)"] == hours
+def test_hourly_counts_hold_observed_hours_only(spark):
+    arrival = dt.datetime(2026, 5, 4, 12, 30)
+    times = [dt.datetime(1970, 1, 2), dt.datetime(2026, 5, 4, 12, 1), dt.datetime(9999, 1, 1)]
+    posts = spark.createDataFrame([("#t", t, arrival) for t in times],
+                                  "hashtag string, event_time timestamp, arrival timestamp")
+    series = learning.hourly_counts(posts)
+    assert sorted(r.hour.year for r in series.collect()) == [1970, 2026]
+    row = learning.hashtag_volume_forecast(series).first()
+    assert row.forecast_hour == dt.datetime(2026, 5, 4, 13)
+    assert row.history_hours > 490_000 and 0 < row.forecast_posts < 2

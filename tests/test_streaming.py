@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from builders import post_value, records
 from postpulse.plans import sentiment, streams, trends
+from postpulse.sources import stream_topic
+from postpulse.sources.topics import kafka_records
+from postpulse.streaming import jobs
 
 
 def _same(a, b):
@@ -40,3 +44,32 @@ def test_micro_batch_counts_add_up(spark, sf0001):
     assert per_sink["alert_topic"] == per_sink["alert_table"] == per_sink["alert_outbox"]
     assert counts.where(F.col("rows") <= 0).count() == 0
     assert counts.select("batch_id").distinct().count() > 1
+
+
+def test_quiet_topic_gives_empty_results(spark, tmp_path):
+    # Made-up posts: nothing trends, nothing raises an alert, and no post has text.
+    posts = records(spark, [post_value(text=None, hashtag="#x"),
+                            post_value(text=None, hashtag="#y", seconds=90)])
+    posts.write.parquet(str(tmp_path / "post_records.parquet"))
+    for job in (streams.trend_detection_job, streams.alert_detection_job,
+                streams.sentiment_analysis_job, streams.trend_stream_restart,
+                streams.trend_stream_watermark, streams.serving_sink_exactly_once,
+                streams.streaming_app_job):
+        assert job(spark, str(tmp_path)).count() == 0, job.__name__
+
+
+def test_new_checkpoint_keeps_earlier_rows(spark, sf0001, tmp_path):
+    folders, rows = jobs.SinkFolders(str(tmp_path)), []
+    for run in range(2):
+        folders.checkpoint = lambda name, run=run: str(tmp_path / f"checkpoints-{run}" / name)
+        stream = stream_topic(spark, f"{sf0001}/post_records.parquet")
+        jobs.await_all(spark, jobs.start_sentiment_analysis(stream, folders, jobs.AVAILABLE_NOW))
+        rows.append(spark.read.parquet(folders.sentiment_table).count())
+    assert rows[1] == 2 * rows[0] > 0
+
+
+def test_kafka_columns_are_renamed(spark):
+    kafka = spark.sql("SELECT binary('k') AS key, binary('v') AS value, 't' AS topic, 0 AS partition, "
+                      "1L AS offset, now() AS timestamp, 0 AS timestampType")
+    assert kafka_records(kafka).columns == ["key", "value", "topic", "partition", "offset",
+                                            "timestamp", "timestamp_type"]

@@ -18,6 +18,7 @@ from postpulse.functions import (
     sentiment_label,
     sentiment_score,
 )
+from postpulse.functions.parsing import utc_hour
 from postpulse.functions.text import NEGATIVE_WORDS, POSITIVE_WORDS
 from postpulse.operators.records import decode_posts, encode_posts
 
@@ -129,3 +130,20 @@ def test_encode_then_decode_round_trip(spark, odd):
     non_empty = decoded.where(F.coalesce(*[F.col(f) for f in fields[2:]]).isNotNull())
     assert non_empty.select(fields).exceptAll(again.select(fields)).count() == 0
     assert again.select(fields).exceptAll(non_empty.select(fields)).count() == 0
+
+
+def test_only_ascii_blanks_are_ignored_around_numbers(spark):
+    row = spark.range(1).select(parse_int32(F.lit(" 12\n")).alias("a"),
+                                parse_int32(F.lit("12\u0085")).alias("b"),
+                                parse_int32(F.lit("12\u2028")).alias("c")).first()
+    assert tuple(row) == (12, None, None)
+
+
+def test_hours_are_utc_in_any_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        hour = utc_hour(F.timestamp_seconds(F.lit(1777855000)))
+        assert spark.range(1).select(F.unix_seconds(hour)).first()[0] == 1777852800
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
