@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import as_bytes, mix
 from postpulse.llm.near_duplicates import text_node
-from postpulse.llm.tables import utf8
-from postpulse.session import checkpoint_root
+from postpulse.llm.tables import stored, utf8
 
-ANCHOR_BYTES = 50
+#: Longer anchors mean more runs but far fewer starts to rank one by one.
+ANCHOR_BYTES = 200
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _ONE_BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -135,22 +135,21 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     go, so equal documents of ``length`` bytes or more end up empty.  Texts are UTF-8; null
     and empty ones have no bytes.
     """
-    checkpoint_root(documents.sparkSession)
     rows = documents.select(F.col(id_column).alias("id"), text_node(text_column).alias("text_key"),
                             utf8(text_column).alias("text"))
     texts = rows.select("text_key", "text")
-    runs = _describe(texts, length).checkpoint()
+    runs = stored(_describe(texts, length))
     contexts = (runs.where("anchor IS NOT NULL").groupBy("anchor", "context")
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.min(F.struct("text_key", "first", "last")).alias("sample")))
     shared = (contexts.groupBy("anchor")
               .agg(F.count(F.lit(1)).alias("contexts"), F.max("n").alias("most"))
               .where("contexts > 1 OR most > 1"))
-    contexts = contexts.join(shared, "anchor").checkpoint()
+    contexts = stored(contexts.join(shared, "anchor"))
     mixed = (contexts.where("contexts > 1").select("sample.*", "context").groupBy("text_key")
              .agg(F.collect_list(F.struct("first", "last", "context")).alias("runs")))
     samples = texts.join(mixed, "text_key").dropDuplicates(["text_key"]).select("text", "runs")
-    starts = _rank_starts(samples, length).checkpoint()
+    starts = stored(_rank_starts(samples, length))
     repeated = starts.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rank")
     places = (starts.join(repeated, "rank").groupBy("context")
               .agg(F.array_sort(F.collect_set("place")).alias("places")))

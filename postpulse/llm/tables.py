@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.session import run_folder
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -30,3 +32,13 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
     return df.select("*", F.inline(F.array(values)))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, written as Parquet to the shared folder and read again.
+
+    Cuts lineage like a checkpoint, in far less space when values repeat.
+    """
+    path = run_folder(df.sparkSession, "table")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
