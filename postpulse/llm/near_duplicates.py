@@ -6,14 +6,17 @@ bins borrow from full ones by optimal densification, so that two sets agree in a
 probability equal to their similarity, also when they are small.  Bins are joined into bands, and
 texts that agree in a whole band share a bucket.
 
-In a bucket, texts are compared with a centre only, not with each other, so the number of pairs
-is at most the number of texts times bands.  Every pair is confirmed on the full sets.  Buckets
-that still hold several groups get more centres until a round finds no further link.
+In a bucket, texts are compared with a centre only, not with each other, and first with the one
+that they share most buckets with, which settles most texts by a single pair.  Every pair is
+confirmed on the full sets.  Buckets that still hold several groups get more centres until a round
+finds no further link.
 Equal texts are one text from the start, whatever their number.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import (LOWER_CASE, as_bytes, mix, span_hashes, window_hashes,
                                    word_bounds)
-from postpulse.llm.tables import packed, utf8
+from postpulse.llm.tables import packed, stored, utf8
 from postpulse.operators.graph import connected_components
 from postpulse.session import checkpoint_root
 
@@ -91,50 +94,76 @@ def _sketched(texts: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
 def _similar(n: int, percent: int):
     @F.pandas_udf("boolean")
     def confirm(left: pd.Series, right: pd.Series) -> pd.Series:
+        shingles_of = lru_cache(maxsize=8)(shingles)  # joined rows repeat one side in a row
+
         def similar(a: bytes, b: bytes) -> bool:
-            x, y = shingles(a, n), shingles(b, n)
+            x, y = shingles_of(a, n), shingles_of(b, n)
             shared = len(np.intersect1d(x, y, assume_unique=True))
             return 100 * shared >= percent * (len(x) + len(y) - shared)
         return pd.Series([similar(a, b) for a, b in zip(left, right)], dtype=bool)
     return confirm
 
 
-def _new_links(placed: DataFrame, texts: DataFrame, tested: DataFrame | None, attempt: int,
-               confirm) -> tuple[DataFrame, DataFrame]:
-    """Links between groups (a, b) that this round confirms, and all pairs tested so far.
+def _first_pairs(sketches: DataFrame, percent: int) -> DataFrame:
+    """For each text the centre that it shares most buckets with: left, right, a, b.
 
-    ``placed`` has bucket, node and group.  Only buckets with several groups are searched, and
-    only texts of different groups are compared.  The first two rounds have one centre for each
-    bucket, every later one eight times as many, chosen by hash.
+    A bucket's centre is its text with the least hash.  That order is the same everywhere, so
+    the texts of one group mostly meet the same centre, which links them in one step.
+    """
+    members = sketches.select("node", F.col("n_shingles").alias("size"),
+                              F.explode("bands").alias("bucket"))
+    centres = (members.groupBy("bucket")
+               .agg(F.count(F.lit(1)).alias("n"), F.min(
+                   F.struct(F.xxhash64("node").alias("draw"), "node", "size")).alias("centre"))
+               .where("n > 1").select("bucket", "centre"))
+    return (members.join(centres, "bucket")
+            .where((F.col("node") != F.col("centre.node"))
+                   & _comparable("size", "centre.size", percent))
+            .groupBy("node", "centre").agg(F.count(F.lit(1)).alias("met"))
+            .groupBy("node").agg(F.max(F.struct("met", "centre")).alias("best"))
+            .select(F.least("node", "best.centre.node").alias("left"),
+                    F.greatest("node", "best.centre.node").alias("right")).distinct()
+            .withColumns({"a": F.col("left"), "b": F.col("right")}))
+
+
+def _comparable(size: str, other: str, percent: int) -> Column:
+    """Whether sets of these sizes can share so much of their union at all."""
+    return 100 * F.least(size, other) >= percent * F.greatest(size, other)
+
+
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """Buckets that hold texts of several groups, with their number of texts."""
+    return (members.groupBy("bucket")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("least"),
+                 F.max("group").alias("most"))
+            .where("least != most").select("bucket", "n"))
+
+
+def _more_pairs(members: DataFrame, tested: DataFrame, attempt: int, percent: int) -> DataFrame:
+    """Pairs of texts of different groups that were not tested yet: left, right, a, b.
+
+    Each bucket with several groups has some 8 centres, chosen by hash.  The first attempt tests
+    two groups by the one pair that meets most often, which is enough to join large ones.  Later
+    attempts test every pair, with eight times as many centres each time.
     """
-    centres = 8 ** max(0, attempt - 1)
-    placed = placed.withColumn("draw", F.xxhash64("node", "bucket", F.lit(attempt)))
-    buckets = (placed.groupBy("bucket")
-               .agg(F.min("draw").alias("first"), F.count(F.lit(1)).alias("n"),
-                    F.min("group").alias("least"), F.max("group").alias("most"))
-               .where("least != most").select("bucket", "first", "n"))
-    searched = placed.join(buckets, "bucket")
-    chosen = (F.col("draw") == F.col("first")) | (
-        F.pmod("draw", F.lit(1 << 20)) * F.col("n") < (centres - 1) * (1 << 20))
-    centre = searched.where(chosen).select("bucket", F.col("node").alias("centre"),
-                                           F.col("group").alias("centre_group"))
-    one, other = (F.struct(F.col(text).alias("text"), F.col(group).alias("group"))
-                  for text, group in (("node", "group"), ("centre", "centre_group")))
-    pairs = (searched.join(centre, "bucket").where("group != centre_group")
+    searched = members.join(_open_buckets(members), "bucket")
+    draw = F.pmod(F.xxhash64("node", "bucket", F.lit(attempt)), F.lit(1 << 20))
+    centre = (searched.where(draw * F.col("n") < 8 ** max(1, attempt - 1) * (1 << 20))
+              .select("bucket", F.struct("node", "group", "size").alias("centre")))
+    one, other = F.struct("node", "group", "size"), F.col("centre")
+    pairs = (searched.join(centre, "bucket")
+             .where((F.col("group") != F.col("centre.group"))
+                    & _comparable("size", "centre.size", percent))
              .select(F.least(one, other).alias("x"), F.greatest(one, other).alias("y"))
-             .select(F.col("x.text").alias("left"), F.col("y.text").alias("right"),
-                     F.col("x.group").alias("a"), F.col("y.group").alias("b")))
-    if attempt == 0:  # most texts are linked by their first pair, which settles their buckets
-        pairs = (pairs.groupBy("left").agg(F.min(F.struct("right", "a", "b")).alias("pair"))
-                 .select("left", "pair.*"))
-    else:
-        pairs = pairs.distinct().join(tested, ["left", "right"], "left_anti")
-    judged = (pairs.join(texts.toDF("left", "left_text"), "left")
-              .join(texts.toDF("right", "right_text"), "right")
-              .select("left", "right", "a", "b", confirm("left_text", "right_text").alias("linked"))
-              .checkpoint())
-    seen = judged.select("left", "right")
-    return judged.where("linked").select("a", "b"), seen if tested is None else tested.union(seen)
+             .select(F.col("x.node").alias("left"), F.col("y.node").alias("right"),
+                     F.col("x.group").alias("a"), F.col("y.group").alias("b"))
+             .groupBy("left", "right", "a", "b").agg(F.count(F.lit(1)).alias("met"))
+             .join(tested, ["left", "right"], "left_anti"))
+    if attempt == 1:
+        pairs = (pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                 .agg(F.max(F.struct("met", "left", "right")).alias("best"))
+                 .select("best.left", "best.right", "a", "b"))
+    return pairs.select("left", "right", "a", "b")
 
 
 def text_node(text: Column | str) -> Column:
@@ -151,27 +180,34 @@ def near_duplicate_texts(documents: DataFrame, text_column: str = "text", shingl
     n_shingles 0 and is linked with nothing.  Null texts count as empty.
     """
     checkpoint_root(documents.sparkSession)
-    texts = documents.select(text_node(text_column).alias("node"), utf8(text_column).alias("text"))
-    sketches = _sketched(texts, shingle_words, bands, rows).dropDuplicates(["node"]).checkpoint()
-    members = sketches.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = members.join(shared.select("bucket"), "bucket").checkpoint()
-    candidates = members.select("node").distinct()
-    compared = (texts.join(candidates, "node", "left_semi")
-                .groupBy("node").agg(F.first("text").alias("text")).checkpoint())
-    groups = candidates.select("node", F.col("node").alias("group")).checkpoint()
-    tested, attempt = None, 0
+    texts = stored(documents.select(text_node(text_column).alias("node"),
+                                    utf8(text_column).alias("text")).dropDuplicates(["node"]))
+    sketches = stored(_sketched(texts, shingle_words, bands, rows))
+    confirm = _similar(shingle_words, percent)
+    groups = sketches.select("node", F.col("n_shingles").alias("size"), F.col("node").alias("group"))
+    pairs, tested, attempt = _first_pairs(sketches, percent), None, 0
     while True:
-        found, tested = _new_links(members.join(groups, "node"), compared, tested, attempt,
-                                   _similar(shingle_words, percent))
-        if attempt and found.isEmpty():
-            break
-        merged = connected_components(found, "a", "b").withColumnRenamed("node", "group")
-        groups = (groups.join(merged, "group", "left")
-                  .select("node", F.coalesce("component", "group").alias("group")).checkpoint())
+        judged = (pairs.join(texts.toDF("left", "left_text"), "left")
+                  .join(texts.toDF("right", "right_text"), "right")
+                  .select("left", "right", "a", "b",
+                          confirm("left_text", "right_text").alias("linked")).checkpoint())
+        found, seen = judged.where("linked").select("a", "b"), judged.select("left", "right")
+        tested = seen if tested is None else tested.union(seen)
+        if found.isEmpty():
+            if attempt > 1:
+                break
+        else:
+            merged = connected_components(found, "a", "b").withColumnRenamed("node", "group")
+            groups = (groups.join(merged, "group", "left")
+                      .select("node", "size", F.coalesce("component", "group").alias("group"))
+                      .checkpoint())
+        if not attempt:
+            members = (sketches.select("node", F.explode("bands").alias("bucket"))
+                       .join(groups, "node"))
+            members = stored(members.join(_open_buckets(members), "bucket").select("bucket", "node"))
         attempt += 1
-    return (sketches.join(groups, "node", "left")
-            .select("node", "n_shingles", F.coalesce("group", "node").alias("group")))
+        pairs = _more_pairs(members.join(groups, "node"), tested, attempt, percent)
+    return groups.select("node", F.col("size").alias("n_shingles"), "group")
 
 
 def near_duplicate_documents(documents: DataFrame, id_column: str = "doc_id",
