@@ -135,6 +135,24 @@ def trending_sentiment_mix(posts: DataFrame, threshold: int = TREND_THRESHOLD,
                     "positivo", "negativo", "neutro", "no_text"))
 
 
+def trending_by_language(posts: DataFrame, threshold: int = TREND_THRESHOLD,
+                         size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Trending windows with one row per language of their posts.
+
+    A window trends by its posts of all languages together; posts without a language are a
+    group of their own.
+    """
+    whole = Window.partitionBy("window", "hashtag")  # one row per language
+    return (_windowed(posts, size, slide).groupBy("window", "hashtag", "lang")
+            .agg(F.count(F.lit(1)).alias("post_count"),
+                 F.sum("like_count").cast("bigint").alias("total_likes"))
+            .withColumn("window_posts", F.sum("post_count").over(whole))
+            .where(F.col("window_posts") > threshold)
+            .select("hashtag", F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end"), "lang", "post_count",
+                    "total_likes", "window_posts"))
+
+
 def hashtag_minute_counts(posts: DataFrame) -> DataFrame:
     """Posts and summed likes per hashtag per UTC minute of event time."""
     return (posts.where(F.col("hashtag").isNotNull() & F.col("event_time").isNotNull())

@@ -10,7 +10,8 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("post_records", "trend_records", "sentiment_records", "alert_records",
-          "trending_hashtags", "sentiment_analysis", "alert_events")
+          "trending_hashtags", "sentiment_analysis", "alert_events",
+          "market_post_records", "notification_outbox", "delivery_receipts")
 
 
 def data_root() -> str:
