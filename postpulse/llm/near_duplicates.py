@@ -107,14 +107,18 @@ def _similar(n: int, percent: int):
 def _first_pairs(sketches: DataFrame, percent: int) -> DataFrame:
     """For each text the centre that it shares most buckets with: left, right, a, b.
 
-    A bucket's centre is its text with the least hash.  That order is the same everywhere, so
-    the texts of one group mostly meet the same centre, which links them in one step.
+    A bucket's centre is its text that meets most others over all its buckets: of many edited
+    copies that is the original, which resembles them more than they do each other.
     """
     members = sketches.select("node", F.col("n_shingles").alias("size"),
                               F.explode("bands").alias("bucket"))
-    centres = (members.groupBy("bucket")
-               .agg(F.count(F.lit(1)).alias("n"), F.min(
-                   F.struct(F.xxhash64("node").alias("draw"), "node", "size")).alias("centre"))
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = members.join(shared, "bucket").groupBy("node").agg(F.sum("n").alias("met"))
+    centres = (sketches.join(met, "node")
+               .select("node", F.col("n_shingles").alias("size"), "met",
+                       F.explode("bands").alias("bucket"))
+               .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"),
+                                      F.max(F.struct("met", "node", "size")).alias("centre"))
                .where("n > 1").select("bucket", "centre"))
     return (members.join(centres, "bucket")
             .where((F.col("node") != F.col("centre.node"))
@@ -142,13 +146,14 @@ def _open_buckets(members: DataFrame) -> DataFrame:
 def _more_pairs(members: DataFrame, tested: DataFrame, attempt: int, percent: int) -> DataFrame:
     """Pairs of texts of different groups that were not tested yet: left, right, a, b.
 
-    Each bucket with several groups has some 8 centres, chosen by hash.  The first attempt tests
-    two groups by the one pair that meets most often, which is enough to join large ones.  Later
-    attempts test every pair, with eight times as many centres each time.
+    Each bucket with several groups has some centres, chosen by hash.  The first attempt has
+    about two and tests two groups by the one pair that meets most often, which is enough to join
+    large ones.  Later attempts test every pair, with 8 centres and eight times as many each time.
     """
+    centres = 2 if attempt == 1 else 8 ** (attempt - 1)
     searched = members.join(_open_buckets(members), "bucket")
     draw = F.pmod(F.xxhash64("node", "bucket", F.lit(attempt)), F.lit(1 << 20))
-    centre = (searched.where(draw * F.col("n") < 8 ** max(1, attempt - 1) * (1 << 20))
+    centre = (searched.where(draw * F.col("n") < centres * (1 << 20))
               .select("bucket", F.struct("node", "group", "size").alias("centre")))
     one, other = F.struct("node", "group", "size"), F.col("centre")
     pairs = (searched.join(centre, "bucket")
