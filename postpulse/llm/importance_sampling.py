@@ -1,9 +1,11 @@
 """Choosing documents that read like a target collection, by importance resampling.
 
-Two models count hashed words: one over the target texts, one over the whole raw corpus.  A
-document's log-weight is the sum of ln(target / raw) over its words, left out where the two
-counts differ by no more than chance would make them.  Gumbel noise on the log-weights and a
-top-k cut draw a sample without replacement in proportion to the weights.
+Two models count the texts that hold each hashed word: one over the target texts, one over the
+whole raw corpus.  A document's log-weight is the sum of ln(target / raw) over its distinct words,
+each times the probability that the two counts differ by more than chance.  Chance differences add
+up with the square root of a text's length, so the sums of long texts are divided by it.  Gumbel
+noise on the log-weights and a top-k cut draw a sample without replacement in proportion to the
+weights.
 """
 
 from __future__ import annotations
@@ -20,20 +22,22 @@ from postpulse.llm.tables import utf8
 from postpulse.session import checkpoint_root
 
 BUCKET_BITS = 18
+#: Texts of more distinct n-grams than this count as long.
+USUAL_LENGTH = 150
 #: Letters, digits and bytes outside ASCII make up words.
 _BETWEEN = np.array([not (c >= 128 or chr(c).isalnum()) for c in range(256)])
 
 
 def ngram_buckets(text: bytes, longest: int, bits: int = BUCKET_BITS) -> np.ndarray:
-    """Buckets of all n-grams of up to ``longest`` words of a text, in lower case."""
+    """Distinct buckets of the n-grams of up to ``longest`` words of a text, in lower case."""
     data = LOWER_CASE[as_bytes(text)]
     words = span_hashes(data, *word_bounds(data, _BETWEEN))
     grams = [words, *(mix(window_hashes(words, n)) for n in range(2, longest + 1))]
-    return (np.concatenate(grams) >> np.uint64(64 - bits)).astype(np.int64)
+    return np.unique(np.concatenate(grams) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def count_models(texts: DataFrame, longest: int, bits: int = BUCKET_BITS) -> np.ndarray:
-    """Counts by bucket of the raw (row 0) and target (row 1) texts.
+    """How many raw (row 0) and target (row 1) texts hold each bucket.
 
     ``texts`` has the columns text (binary) and is_target.  Each task adds up its own texts, so
     no more than 2**bits rows leave it, and as many reach the driver.
@@ -44,10 +48,10 @@ def count_models(texts: DataFrame, longest: int, bits: int = BUCKET_BITS) -> np.
         totals = np.zeros((2, size), dtype=np.int64)
         for batch in batches:
             for text, is_target in zip(batch.column(0), batch.column(1).to_pylist()):
-                counts = np.bincount(ngram_buckets(text.as_py(), longest, bits), minlength=size)
-                totals[0] += counts
+                buckets = ngram_buckets(text.as_py(), longest, bits)
+                totals[0, buckets] += 1
                 if is_target:
-                    totals[1] += counts
+                    totals[1, buckets] += 1
         used = np.flatnonzero(totals[0])
         yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, totals[:, used])],
                                          names=["bucket", "raw", "target"])
@@ -61,15 +65,26 @@ def count_models(texts: DataFrame, longest: int, bits: int = BUCKET_BITS) -> np.
     return models
 
 
-def log_weights(models: np.ndarray, deviations: float) -> np.ndarray:
-    """ln(target / raw) by bucket; 0 where the difference may be chance."""
+def log_weights(models: np.ndarray, telling: float) -> np.ndarray:
+    """ln(target / raw) by bucket, times the probability that the difference is no chance.
+
+    ``telling`` is the share of buckets that are taken to differ before any text is counted.  The
+    counts' Poisson likelihood ratio then raises or lowers it, so that little evidence gives a
+    small weight and no count is cut off.
+    """
     raw, target = models
     if not target.sum():
         return np.zeros(len(raw), dtype=np.float32)
     expected = raw * (target.sum() / raw.sum())
-    ratio = np.log((target + 1) / (expected + 1))
-    certain = np.abs(target - expected) > deviations * np.sqrt(expected + 1)
-    return (ratio * certain).astype(np.float32)
+    ratio = np.log((target + 0.5) / (expected + 0.5))
+    evidence = target * np.log(np.maximum(target, 1) / np.where(raw, expected, 1)) - target + expected
+    chance = np.exp(-evidence) * np.sqrt(expected + 1) / telling
+    return (ratio / (1 + chance)).astype(np.float32)
+
+
+def text_weight(buckets: np.ndarray, weights: np.ndarray) -> float:
+    """The log-weight of a text with these buckets."""
+    return float(weights[buckets].sum()) / max(1.0, len(buckets) / USUAL_LENGTH) ** 0.5
 
 
 def gumbel(*key: Column | str) -> Column:
@@ -100,7 +115,7 @@ def kth_largest(rows: DataFrame, column: str, k: int, bins: int = 1000) -> float
 
 def resample(documents: DataFrame, target_ids: DataFrame, id_column: str = "doc_id",
              text_column: str = "text", sample_size: int | None = None, longest: int = 1,
-             deviations: float = 6.0, plausible: float = -3.0,
+             telling: float = 0.01, plausible: float = -3.0,
              most_target_rows: int = 20_000) -> DataFrame:
     """A sample of the documents: id, log_weight and the noisy key that chose it.
 
@@ -115,11 +130,11 @@ def resample(documents: DataFrame, target_ids: DataFrame, id_column: str = "doc_
               .withColumn("is_target", F.lit(True)))
     texts = documents.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
     marked = texts.join(F.broadcast(chosen), "id", "left")  # bounded by most_target_rows
-    weights = log_weights(count_models(marked, longest), deviations)
+    weights = log_weights(count_models(marked, longest), telling)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = [float(weights[ngram_buckets(t.as_py(), longest)].sum()) for t in batch.column(1)]
+            sums = [text_weight(ngram_buckets(t.as_py(), longest), weights) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(sums, pa.float64())],
                 names=["id", "noise", "log_weight"])
