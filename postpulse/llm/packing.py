@@ -10,7 +10,9 @@ of every partition is merged with those of other partitions in a second, small s
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -30,6 +32,8 @@ from postpulse.session import checkpoint_root
 WORD_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                 r"""|\s+(?!\S)|\s+""")
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Holds the added tokens, which stand for a whole string wherever a text holds it.
+TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 _END = np.array([END_OF_DOCUMENT], dtype="<u4")
 #: Partly filled sequences of so many partitions are merged in one task.
@@ -52,10 +56,15 @@ class WordTokenizer:
 
     KEPT_WORDS = 500_000
 
-    def __init__(self, ranks_path: str):
+    def __init__(self, tokenizer_dir: str):
         import tiktoken
 
-        with open(ranks_path, "rb") as lines:
+        with open(os.path.join(tokenizer_dir, TOKENIZER), encoding="utf-8") as file:
+            self._added = {t["content"].encode(): np.array([t["id"]], dtype="<u4")
+                           for t in json.load(file)["added_tokens"]}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._at_added = re.compile(b"(" + (b"|".join(map(re.escape, longest_first)) or b"(?!)") + b")")
+        with open(os.path.join(tokenizer_dir, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
         self._line_break = ranks[b"\n"]
         self._encode = tiktoken.Encoding(
@@ -79,6 +88,15 @@ class WordTokenizer:
 
     def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
         """The token ids of each UTF-8 text."""
+        if not any(token in text for token in self._added for text in texts):
+            return self._ordinary(texts)
+        parts = [self._at_added.split(text) for text in texts]  # every second one is an added token
+        ids = iter(self._ordinary([part for split in parts for part in split[::2]]))
+        return [np.concatenate([self._added[part] if i % 2 else next(ids)
+                                for i, part in enumerate(split)]) for split in parts]
+
+    def _ordinary(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The token ids of texts without added tokens."""
         joined = b"".join(texts)
         if not joined:
             return [np.empty(0, dtype="<u4") for _ in texts]
@@ -86,8 +104,9 @@ class WordTokenizer:
         hidden = _MAYBE_SPACE[data]
         visible_next = np.append(~hidden[1:], False)
         visible_before = np.append(False, ~hidden[:-1] & (data[:-1] < 0x80))
-        breaks = np.flatnonzero((data == 0x0A) & visible_next & visible_before)
         ends = np.cumsum([len(t) for t in texts])
+        visible_next[ends[ends > 0] - 1] = False  # the next text doesn't count
+        breaks = np.flatnonzero((data == 0x0A) & visible_next & visible_before)
         cut = np.zeros(len(data) + 1, dtype=bool)
         cut[:-1] = (data == 0x20) & visible_next
         for places in (0, breaks, breaks + 1, ends):
@@ -210,10 +229,9 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str, id_column: str = "d
     only the partly filled last sequence of each partition.
     """
     checkpoint_root(documents.sparkSession)
-    ranks_path = os.path.join(tokenizer_dir, VOCABULARY)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = WordTokenizer(ranks_path)
+        tokenize = WordTokenizer(tokenizer_dir)
         packer = Packer(length, open_sequences, least_cut)
         sequence = TaskContext.get().partitionId() << 32
 

@@ -116,7 +116,6 @@ def test_packing_round_trip(spark, odd, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     whole = [(i, tokenizer.encode(t or "", add_special_tokens=False).ids + [1]) for i, t in texts]
     pieces = queries.packed_sequences(spark, odd).collect()
     assert sum(p.length for p in pieces) == sum(len(ids) for _, ids in whole)
