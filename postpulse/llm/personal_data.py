@@ -1,7 +1,8 @@
 """Finding personal data: patterns propose spans, checksums confirm them, context scores them.
 
 Kinds, in the order in which spans are reported: email, ip, card, phone, iban.  Spans of one
-kind never overlap.  Cards must pass the Luhn check and IBANs the mod-97 check.  A span's score
+kind never overlap.  Cards must pass the Luhn check and IBANs the mod-97 check
+and the length of their country.  A span's score
 starts from how strong its validator is and rises when a word that announces its kind stands
 shortly before it.
 """
@@ -37,6 +38,13 @@ _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Length of the IBANs of each country.
+_IBAN_LENGTH = {country: int(n) for n, countries in (x.split(":") for x in (
+    "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK",
+    "21:CH HR LI LV", "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL",
+    "24:AD CZ ES MD PK RO SA SE SK TN VG", "25:LY PT ST", "26:IS TR",
+    "27:BI DJ FR GR IT MC MR SM", "28:AL AZ BY CY DO GT HN HU LB NI PL", "29:BR EG PS QA UA",
+    "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU")) for country in countries.split()}
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -74,6 +82,21 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(done, at + 1))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Capitals and digits may follow an IBAN, so each end of a word is tried, the last first."""
+    found = _IBAN.search(text)
+    while found:
+        run, end = found[0], len(found[0])
+        while end > 0:
+            compact = run[:end].replace(" ", "")
+            if (15 <= len(compact) <= 34 and mod97_valid(compact)
+                    and len(compact) == _IBAN_LENGTH.get(run[:2], len(compact))):
+                yield found.start(), found.start() + end
+                break
+            end = run.rfind(" ", 0, end)
+        found = _IBAN.search(text, found.start() + max(end, 1))
+
+
 def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in _emails(text):
         yield "email", start, end
@@ -90,10 +113,8 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 9 <= sum("0" <= c <= "9" for c in m[0]) <= 15:
                 yield "phone", m.start(), m.end()
-    for m in _IBAN.finditer(text):
-        compact = m[0].replace(" ", "")
-        if 15 <= len(compact) <= 34 and mod97_valid(compact):
-            yield "iban", m.start(), m.end()
+    for start, end in _ibans(text):
+        yield "iban", start, end
 
 
 def personal_spans(text: str | None) -> list[Span]:
