@@ -7,7 +7,9 @@ fields; a line's constants make its template.  Lines are dropped when their temp
 across documents.
 
 Copies of one document would make all its lines recur.  Documents therefore count by a sketch,
-the least hash of their lines, which copies share, and a template counts once for each sketch.
+which copies share, and a template counts once for each sketch.  The sketch is the least hash of the
+document's other lines: the counted line itself, which unrelated documents share, has no part in it,
+nor have blank lines.
 """
 
 from __future__ import annotations
@@ -25,13 +27,16 @@ _VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
 def _masked_lines(documents: DataFrame, text_column: str) -> DataFrame:
-    """text_key, lines (with variable words masked) and the sketch of each text."""
+    """text_key, lines (with variable words masked) and the two least hashes of each text's lines."""
     text = F.col("text")
     masked = F.when(text.rlike("[0-9]"), F.regexp_replace(text, _VARIABLE, F.lit(FIELD))).otherwise(text)
     rows = documents.select(text_key(text_column).alias("text_key"),
                             F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     rows = with_computed(rows, lines=F.split(masked, "\n")).drop("text")
-    return rows.withColumn("sketch", F.array_min(F.transform("lines", lambda x: F.xxhash64(x))))
+    filled = F.filter("lines", lambda x: F.length(F.btrim(x)) > 0)
+    rows = with_computed(rows, hashes=F.transform(filled, lambda x: F.xxhash64(x)))
+    rows = with_computed(rows, least=F.array_min("hashes"))
+    return rows.withColumn("second", F.array_min(F.array_remove("hashes", F.col("least")))).drop("hashes")
 
 
 def recurring_lines(documents: DataFrame, text_column: str = "text", leading: int = 3,
@@ -46,7 +51,9 @@ def recurring_lines(documents: DataFrame, text_column: str = "text", leading: in
     checkpoint_root(documents.sparkSession)
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
     lines = (_masked_lines(documents, text_column)
-             .select("text_key", "sketch", F.posexplode("lines").alias("place", "line"))
+             .select("text_key", "least", "second", F.posexplode("lines").alias("place", "line"))
+             .withColumn("sketch", F.when(F.xxhash64("line") == F.col("least"), F.col("second"))
+                         .otherwise(F.col("least")))
              .withColumn("line", F.btrim("line")).withColumn("n", spaces + 1)
              .where(F.col("n") >= least_words)
              .withColumns({"leaf": F.xxhash64("n", F.substring_index("line", " ", leading)),
