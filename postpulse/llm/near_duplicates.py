@@ -9,7 +9,9 @@ texts that agree in a whole band share a bucket.
 In a bucket, texts are compared with a centre only, not with each other, and first with the one
 that they share most buckets with, which settles most texts by a single pair.  Every pair is
 confirmed on the full sets.  Buckets that still hold several groups get more centres until a round
-finds no further link.
+finds no further link.  In a last round all their texts are centres, so that no pair of texts that
+share a bucket is left out.  Parity marks rule out most pairs before their texts are read: two sets
+differ in at least as many shingles as their marks differ in bits.
 Equal texts are one text from the start, whatever their number.
 """
 
@@ -30,6 +32,10 @@ from postpulse.operators.graph import connected_components
 from postpulse.session import checkpoint_root
 
 BANDS, ROWS = 32, 6
+#: Parity marks have so many words of 64 bits.
+MARK_WORDS = 16
+#: The texts of a large bucket meet its centres in blocks of about so many.
+BLOCK_TEXTS = 1024
 
 
 def shingles(text: bytes, n: int) -> np.ndarray:
@@ -73,22 +79,32 @@ def band_keys(hashes: np.ndarray, bands: int, rows: int, donors: np.ndarray) ->
     return keys
 
 
+def parity_marks(hashes: np.ndarray) -> np.ndarray:
+    """For each of the bits, whether an odd number of hashes falls on it."""
+    bits = MARK_WORDS * 64
+    counts = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketched(texts: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """Number of shingles and band keys of each text (node, text)."""
+    """Number of shingles, band keys and parity marks of each text (node, text)."""
     def sketch(batches):
         donors = _donors(bands * rows)
         for batch in batches:
-            sizes, keys = [], []
+            sizes, keys, marks = [], [], []
             for text in batch.column(1):
                 found = shingles(text.as_py(), n)
                 sizes.append(len(found))
                 keys.append(band_keys(found, bands, rows, donors).view(np.int64)
                             if len(found) else None)
+                marks.append(parity_marks(found))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["node", "n_shingles", "bands"])
+                [batch.column(0), pa.array(sizes, pa.int64()),
+                 *(pa.array(x, pa.list_(pa.int64())) for x in (keys, marks))],
+                names=["node", "n_shingles", "bands", "marks"])
 
-    return texts.mapInArrow(sketch, "node binary, n_shingles bigint, bands array<bigint>")
+    return texts.mapInArrow(sketch, "node binary, n_shingles bigint, bands array<bigint>, "
+                                    "marks array<bigint>")
 
 
 def _similar(n: int, percent: int):
@@ -135,6 +151,14 @@ def _comparable(size: str, other: str, percent: int) -> Column:
     return 100 * F.least(size, other) >= percent * F.greatest(size, other)
 
 
+def _may_link(percent: int) -> Column:
+    """False where size and marks prove that a text and its centre share less of their union."""
+    differ = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("centre.marks")[i]))
+                 for i in range(MARK_WORDS))
+    return (_comparable("size", "centre.size", percent)
+            & ((100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("centre.size"))))
+
+
 def _open_buckets(members: DataFrame) -> DataFrame:
     """Buckets that hold texts of several groups, with their number of texts."""
     return (members.groupBy("bucket")
@@ -143,22 +167,27 @@ def _open_buckets(members: DataFrame) -> DataFrame:
             .where("least != most").select("bucket", "n"))
 
 
-def _more_pairs(members: DataFrame, tested: DataFrame, attempt: int, percent: int) -> DataFrame:
+def _more_pairs(members: DataFrame, tested: DataFrame, attempt: int, percent: int,
+                every: bool) -> DataFrame:
     """Pairs of texts of different groups that were not tested yet: left, right, a, b.
 
     Each bucket with several groups has some centres, chosen by hash.  The first attempt has
     about two and tests two groups by the one pair that meets most often, which is enough to join
     large ones.  Later attempts test every pair, with 8 centres and eight times as many each time.
+    With ``every``, all texts are centres.
     """
     centres = 2 if attempt == 1 else 8 ** (attempt - 1)
-    searched = members.join(_open_buckets(members), "bucket")
+    searched = (members.join(_open_buckets(members), "bucket")
+                .withColumn("blocks", F.floor(F.col("n") / BLOCK_TEXTS) + 1))
     draw = F.pmod(F.xxhash64("node", "bucket", F.lit(attempt)), F.lit(1 << 20))
-    centre = (searched.where(draw * F.col("n") < centres * (1 << 20))
-              .select("bucket", F.struct("node", "group", "size").alias("centre")))
-    one, other = F.struct("node", "group", "size"), F.col("centre")
-    pairs = (searched.join(centre, "bucket")
-             .where((F.col("group") != F.col("centre.group"))
-                    & _comparable("size", "centre.size", percent))
+    chosen = F.lit(True) if every else draw * F.col("n") < centres * (1 << 20)
+    centre = (searched.where(chosen)
+              .select("bucket", F.struct("node", "group", "size", "marks").alias("centre"),
+                      F.explode(F.sequence(F.lit(1).cast("bigint"), "blocks")).alias("block")))
+    one, other = F.struct("node", "group"), F.struct("centre.node", "centre.group")
+    pairs = (searched.withColumn("block", F.pmod(F.xxhash64("node"), "blocks") + 1)
+             .join(centre, ["bucket", "block"])
+             .where((F.col("group") != F.col("centre.group")) & _may_link(percent))
              .select(F.least(one, other).alias("x"), F.greatest(one, other).alias("y"))
              .select(F.col("x.node").alias("left"), F.col("y.node").alias("right"),
                      F.col("x.group").alias("a"), F.col("y.group").alias("b"))
@@ -190,7 +219,8 @@ def near_duplicate_texts(documents: DataFrame, text_column: str = "text", shingl
     sketches = stored(_sketched(texts, shingle_words, bands, rows))
     confirm = _similar(shingle_words, percent)
     groups = sketches.select("node", F.col("n_shingles").alias("size"), F.col("node").alias("group"))
-    pairs, tested, attempt = _first_pairs(sketches, percent), None, 0
+    marks = sketches.select("node", "marks")
+    pairs, tested, attempt, every = _first_pairs(sketches, percent), None, 0, False
     while True:
         judged = (pairs.join(texts.toDF("left", "left_text"), "left")
                   .join(texts.toDF("right", "right_text"), "right")
@@ -198,20 +228,22 @@ def near_duplicate_texts(documents: DataFrame, text_column: str = "text", shingl
                           confirm("left_text", "right_text").alias("linked")).checkpoint())
         found, seen = judged.where("linked").select("a", "b"), judged.select("left", "right")
         tested = seen if tested is None else tested.union(seen)
-        if found.isEmpty():
-            if attempt > 1:
-                break
-        else:
+        linked = not found.isEmpty()
+        if linked:
             merged = connected_components(found, "a", "b").withColumnRenamed("node", "group")
             groups = (groups.join(merged, "group", "left")
                       .select("node", "size", F.coalesce("component", "group").alias("group"))
                       .checkpoint())
+        if every:
+            break
         if not attempt:
             members = (sketches.select("node", F.explode("bands").alias("bucket"))
                        .join(groups, "node"))
             members = stored(members.join(_open_buckets(members), "bucket").select("bucket", "node"))
+        every = attempt > 1 and not linked
         attempt += 1
-        pairs = _more_pairs(members.join(groups, "node"), tested, attempt, percent)
+        pairs = _more_pairs(members.join(groups, "node").join(marks, "node"), tested, attempt,
+                            percent, every)
     return groups.select("node", F.col("size").alias("n_shingles"), "group")
 
 
