@@ -49,9 +49,9 @@ def shingles(text: bytes, n: int) -> np.ndarray:
 
 
 def _donors(bins: int) -> np.ndarray:
-    """For each bin, the bins that it tries in turn when it is empty."""
-    tries = np.arange(bins * 64, dtype=np.uint64).reshape(bins, 64)
-    return (mix(tries + np.uint64(1)) % np.uint64(bins)).astype(np.int64)
+    """For each bin, all bins in the order in which it tries them when it is empty."""
+    tries = np.arange(bins * bins, dtype=np.uint64).reshape(bins, bins)
+    return mix(tries + np.uint64(1)).argsort(axis=1)
 
 
 def signature(hashes: np.ndarray, bins: int, donors: np.ndarray) -> np.ndarray:
@@ -64,10 +64,7 @@ def signature(hashes: np.ndarray, bins: int, donors: np.ndarray) -> np.ndarray:
     is_full[full] = True
     empty = np.flatnonzero(~is_full)
     if len(empty):
-        filled = is_full[donors[empty]]
-        donor = donors[empty, filled.argmax(axis=1)]
-        # With very few full bins no donor may be found; the bins then share the first one.
-        values[empty] = values[np.where(filled.any(axis=1), donor, full[0])]
+        values[empty] = values[donors[empty, is_full[donors[empty]].argmax(axis=1)]]
     return values
 
 

@@ -6,7 +6,16 @@ import random
 
 import numpy as np
 
-from postpulse.llm.near_duplicates import near_duplicate_texts
+from postpulse.llm.near_duplicates import BANDS, ROWS, _donors, band_keys, near_duplicate_texts
+
+
+def test_small_sets_share_a_bucket():
+    draw, donors, apart = np.random.default_rng(3), _donors(BANDS * ROWS), 0
+    for _ in range(5000):
+        five = np.sort(draw.integers(0, 2**64, 5, dtype=np.uint64))
+        four = np.delete(five, draw.integers(5))
+        apart += not (band_keys(five, BANDS, ROWS, donors) == band_keys(four, BANDS, ROWS, donors)).any()
+    assert apart <= 5, apart
 
 
 def test_pairs_within_large_buckets(spark):
