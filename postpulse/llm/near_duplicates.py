@@ -104,20 +104,21 @@ def _sketched(texts: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
                                     "marks array<bigint>")
 
 
-def _similar(n: int, percent: int):
+def similar(n: int, percent: int):
+    """A function of two texts: whether their shingle sets share so much of their union."""
     @F.pandas_udf("boolean")
     def confirm(left: pd.Series, right: pd.Series) -> pd.Series:
         shingles_of = lru_cache(maxsize=8)(shingles)  # joined rows repeat one side in a row
 
-        def similar(a: bytes, b: bytes) -> bool:
+        def alike(a: bytes, b: bytes) -> bool:
             x, y = shingles_of(a, n), shingles_of(b, n)
             shared = len(np.intersect1d(x, y, assume_unique=True))
             return 100 * shared >= percent * (len(x) + len(y) - shared)
-        return pd.Series([similar(a, b) for a, b in zip(left, right)], dtype=bool)
+        return pd.Series([alike(a, b) for a, b in zip(left, right)], dtype=bool)
     return confirm
 
 
-def _first_pairs(sketches: DataFrame, percent: int) -> DataFrame:
+def first_pairs(sketches: DataFrame, percent: int) -> DataFrame:
     """For each text the centre that it shares most buckets with: left, right, a, b.
 
     A bucket's centre is its text that meets most others over all its buckets: of many edited
@@ -214,10 +215,10 @@ def near_duplicate_texts(documents: DataFrame, text_column: str = "text", shingl
     texts = stored(documents.select(text_node(text_column).alias("node"),
                                     utf8(text_column).alias("text")).dropDuplicates(["node"]))
     sketches = stored(_sketched(texts, shingle_words, bands, rows))
-    confirm = _similar(shingle_words, percent)
+    confirm = similar(shingle_words, percent)
     groups = sketches.select("node", F.col("n_shingles").alias("size"), F.col("node").alias("group"))
     marks = sketches.select("node", "marks")
-    pairs, tested, attempt, every = _first_pairs(sketches, percent), None, 0, False
+    pairs, tested, attempt, every = first_pairs(sketches, percent), None, 0, False
     while True:
         judged = (pairs.join(texts.toDF("left", "left_text"), "left")
                   .join(texts.toDF("right", "right_text"), "right")
@@ -252,9 +253,15 @@ def near_duplicate_documents(documents: DataFrame, id_column: str = "doc_id",
     kept.  A document without words is a group of its own.  Rows that repeat an id share its
     fate.  ``options`` are those of ``near_duplicate_texts``.
     """
-    texts = near_duplicate_texts(documents, text_column, **options)
+    return grouped_documents(documents, near_duplicate_texts(documents, text_column, **options),
+                             id_column, text_column)
+
+
+def grouped_documents(documents: DataFrame, texts: DataFrame, id_column: str, text_column: str
+                      ) -> DataFrame:
+    """One row per document, as in ``near_duplicate_documents``, from the groups of their texts."""
     rows = (documents.select(F.col(id_column).alias("id"), text_node(text_column).alias("node"))
-            .join(texts, "node"))
+            .join(texts, "node", "left").fillna(0, "n_shingles"))
     least = (rows.where("n_shingles > 0").groupBy("group")
              .agg(F.min("id").alias("component_id")))
     component = F.coalesce("component_id", "id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postpulse.llm import decontamination
 from postpulse.llm import near_duplicates as near
 from postpulse.llm import (importance_sampling, line_templates, packing, personal_data,
-                           quality_rules, repeated_passages, secrets, sharding)
+                           quality_rules, repeated_passages, secrets, sharding, similarity_join)
 from postpulse.llm.tables import read_table, utf8
 
 
@@ -108,3 +108,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of word pairs share 80 % of their union."""
     return near.near_duplicate_documents(read_table(spark, data_dir, "documents"),
                                          shingle_words=2, percent=80)
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of five-word strings share 80 % of their union."""
+    return similarity_join.similar_documents(read_table(spark, data_dir, "documents")).drop("kept")

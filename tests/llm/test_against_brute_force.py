@@ -152,11 +152,12 @@ def test_quality_measures(spark, odd, texts):
     assert found.where("base_failed AND kept").isEmpty()
 
 
-def test_near_duplicates(spark, odd, texts):
+def groups_by_definition(texts, n):
+    """Each document's number of shingles of n words, and the least id that links reach from it."""
     sets = []
     for _, text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
-        sets.append({tuple(words[i:i + 2]) for i in range(max(1, len(words) - 1))} if words else set())
+        sets.append({tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set())
     group = list(range(len(sets)))
 
     def root(i):
@@ -170,16 +171,25 @@ def test_near_duplicates(spark, odd, texts):
             where[shingle].append(i)
     for i, found in enumerate(sets):
         shared = Counter(j for s in found for j in where[s] if j < i)
-        for j, n in shared.items():
-            if 100 * n >= 80 * (len(found) + len(sets[j]) - n):
+        for j, both in shared.items():
+            if 100 * both >= 80 * (len(found) + len(sets[j]) - both):
                 group[root(i)] = root(j)
     least = {}
     for i, (doc_id, _) in enumerate(texts):
         if sets[i] and doc_id is not None:
             least[root(i)] = min(doc_id, least.get(root(i), doc_id))
-    expected = Counter((i, len(sets[n]), least.get(root(n), i) if sets[n] else i)
-                       for n, (i, _) in enumerate(texts))
-    assert rows(queries.near_duplicate_groups(spark, odd), "n_shingles", "component_id") == expected
+    return Counter((i, len(sets[k]), least.get(root(k), i) if sets[k] else i)
+                   for k, (i, _) in enumerate(texts))
+
+
+def test_near_duplicates(spark, odd, texts):
+    found = queries.near_duplicate_groups(spark, odd)
+    assert rows(found, "n_shingles", "component_id") == groups_by_definition(texts, 2)
+
+
+def test_similar_documents(spark, odd, texts):
+    found = queries.similar_document_groups(spark, odd)
+    assert rows(found, "n_shingles", "component_id") == groups_by_definition(texts, 5)
 
 
 def test_repeated_passages(spark, odd, texts):
