@@ -82,35 +82,40 @@ def hashtag_likes_stats(posts: DataFrame) -> DataFrame:
                  F.avg("like_count").alias("avg_likes")))
 
 
-def user_sessions(posts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Activity sessions: a user's posts separated by at least ``gap_seconds``.
+def session_parts(posts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per user and gap-sized time bucket: user, bucket, posts, first_post, last_post.
 
-    Posts are first reduced to one row per (user, gap-sized time bucket): posts
-    in one bucket are less than a gap apart, so they always share a session.
-    The ordered pass that finds session breaks then sees at most one row per
-    bucket of a user's time span, however many posts the user made.
-    ``session_end`` is the last post plus the gap.
+    Posts in one bucket are less than a gap apart, so they always share a session.
+    """
+    return (posts.where(F.col("user").isNotNull() & F.col("event_time").isNotNull())
+            .groupBy("user", F.floor(F.unix_seconds("event_time") / gap_seconds).alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 F.min("event_time").alias("first_post"),
+                 F.max("event_time").alias("last_post")))
+
+
+def sessions_of(parts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Activity sessions joined from their parts: user, session_start, session_end, posts.
+
+    The ordered pass that finds session breaks sees at most one row per bucket of a user's time
+    span, however many posts the user made.  ``session_end`` is the last post plus the gap.
     """
-    secs = F.unix_seconds("event_time")
-    buckets = (posts.where(F.col("user").isNotNull() & F.col("event_time").isNotNull())
-               .groupBy("user", F.floor(secs / gap_seconds).alias("bucket"))
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.min("event_time").alias("first"),
-                    F.max("event_time").alias("last")))
     by_time = Window.partitionBy("user").orderBy("bucket")
-    prev_last = F.lag("last").over(by_time)
-    breaks = buckets.withColumn(
-        "new_session",
-        (prev_last.isNull()
-         | (F.unix_seconds("first") - F.unix_seconds(prev_last) >= gap_seconds)).cast("int"))
+    silence = F.unix_seconds("first_post") - F.unix_seconds(F.lag("last_post").over(by_time))
+    breaks = parts.withColumn("new_session", F.coalesce(silence >= gap_seconds, F.lit(True)).cast("int"))
     sessions = breaks.withColumn(
         "session", F.sum("new_session").over(
             by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     return (sessions.groupBy("user", "session")
-            .agg(F.min("first").alias("session_start"),
-                 F.max("last").alias("last_post"),
-                 F.sum("n").alias("posts"))
+            .agg(F.min("first_post").alias("session_start"),
+                 F.max("last_post").alias("last_post"),
+                 F.sum("posts").alias("posts"))
             .select("user", "session_start",
                     (F.col("last_post") + F.expr(f"INTERVAL {gap_seconds} SECONDS"))
                     .alias("session_end"),
                     "posts"))
+
+
+def user_sessions(posts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Activity sessions: a user's posts separated by at least ``gap_seconds``."""
+    return sessions_of(session_parts(posts, gap_seconds), gap_seconds)

@@ -1,68 +1,132 @@
-"""Jobs that write their results: reports, serving-table clean-ups, quarantine.
+"""Jobs that leave their results where later sessions find them.
 
-Results go to catalog tables stored as Parquet.  Replacing a table is Spark's
-own overwrite of a table it manages; when a job rewrites the table it reads
-from, the result is first written to a reliable checkpoint so the overwrite
-never reads the files it replaces.
+Reports, cleaned serving tables, quarantined records and the outbox are published below the
+session's warehouse (see ``published``): each run replaces the previous version as a whole.  Every
+job returns the rows that it published.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.operators import posts as post_ops
-from postpulse.operators import serving as serving_ops
-from postpulse.plans import dashboard, reports, sentiment, tables
-from postpulse.session import checkpoint_root
+from postpulse.operators import records as rec
+from postpulse.operators import reports as report_ops
+from postpulse.operators import sentiment as sentiment_ops
+from postpulse.plans import alerts, dashboard, reports, sentiment, tables
+from postpulse.published import Published, service_table
+
+TOTALS_SCHEMA = ("hashtag string, total_posts bigint, total_likes bigint, windows_appeared bigint, "
+                 "positivo bigint, negativo bigint, neutro bigint")
+COVERED_SCHEMA = "topic string, partition int, offset bigint"
+
 
+def _shown(report: DataFrame, *order) -> DataFrame:
+    report.orderBy(*order).show(truncate=False)
+    return report
 
-def replace_table(df: DataFrame, name: str, materialize: bool = False) -> None:
-    """Replaces catalog table ``name`` with ``df`` (Parquet)."""
-    if materialize:
-        checkpoint_root(df.sparkSession)
-        df = df.checkpoint()
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
+def top_hashtags_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes and shows the 10 hashtags with the highest summed post counts."""
+    found = reports.top_hashtags(spark, data_dir)
+    written = service_table(spark, "top_hashtags_report").publish(rows=found)["rows"]
+    order = F.desc_nulls_last("total_posts"), F.asc_nulls_first("hashtag")
+    return _shown(written, *order).orderBy(*order)
 
-def append_table(df: DataFrame, name: str) -> None:
-    df.write.mode("append").format("parquet").saveAsTable(name)
 
+def sentiment_by_hashtag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes and shows the number of events per hashtag and label."""
+    found = sentiment.sentiment_by_hashtag(spark, data_dir)
+    return _shown(service_table(spark, "sentiment_by_hashtag_report").publish(rows=found)["rows"], "hashtag")
 
-def run_batch_reports(spark: SparkSession, data_dir: str,
-                      top_table: str = "top_hashtags_report",
-                      sentiment_table: str = "sentiment_by_hashtag_report",
-                      show: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Reads the whole trend and sentiment topics, replaces both report tables
-    and shows their rows.  Returns the two report tables."""
-    replace_table(reports.top_hashtags(spark, data_dir), top_table)
-    replace_table(sentiment.sentiment_by_hashtag(spark, data_dir), sentiment_table)
-    top, pivot = spark.table(top_table), spark.table(sentiment_table)
-    if show:
-        top.orderBy("total_posts", ascending=False).show(truncate=False)
-        pivot.show(truncate=False)
-    return top, pivot
 
+def batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both batch reports in one run; returns their rows together."""
+    parts = [top_hashtags_report(spark, data_dir).withColumn("report", F.lit("top_hashtags")),
+             sentiment_by_hashtag_report(spark, data_dir)
+             .withColumn("report", F.lit("sentiment_by_hashtag"))]
+    return (parts[0].unionByName(parts[1], allowMissingColumns=True)
+            .select("report", "hashtag", "total_posts", "total_likes", "windows_appeared",
+                    "positivo", "negativo", "neutro"))
 
-def dedup_serving_table(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    """Replaces a serving catalog table with its rows minus replayed copies."""
-    deduped = serving_ops.dedup_serving_rows(spark.table(table), columns)
-    replace_table(deduped, table, materialize=True)
-    return spark.table(table)
 
+def sentiment_serving_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replaces the sentiment serving table with its rows minus replayed copies."""
+    found = dashboard.sentiment_serving_dedup(spark, data_dir)
+    return service_table(spark, "sentiment_analysis").publish(rows=found)["rows"]
 
-def dedup_sentiment_table(spark: SparkSession, table: str = "sentiment_analysis") -> DataFrame:
-    return dedup_serving_table(spark, table, dashboard.SENTIMENT_ROW_COLUMNS)
 
+def alert_serving_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replaces the alert serving table with its rows minus replayed copies."""
+    found = dashboard.alert_serving_dedup(spark, data_dir)
+    return service_table(spark, "alert_events").publish(rows=found)["rows"]
 
-def dedup_alert_table(spark: SparkSession, table: str = "alert_events") -> DataFrame:
-    return dedup_serving_table(spark, table, dashboard.ALERT_ROW_COLUMNS)
 
+def post_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes usable post records and, apart from them, the others with their reason.
 
-def run_quarantine(spark: SparkSession, data_dir: str, clean_table: str = "clean_posts",
-                   quarantine_table: str = "post_quarantine") -> DataFrame:
-    """Writes usable post records and quarantined ones (with reasons) to their
-    tables and returns the count per reason."""
+    Shows the number of records per reason and returns the quarantined ones.
+    """
     clean, bad = post_ops.split_quarantine(tables.topic(spark, data_dir, "post_records"))
-    replace_table(clean, clean_table)
-    replace_table(bad, quarantine_table)
-    return post_ops.quarantine_counts(spark.table(quarantine_table))
+    written = service_table(spark, "checked_posts").publish(clean=clean, quarantine=bad)
+    _shown(post_ops.quarantine_counts(written["quarantine"]), "reason")
+    return written["quarantine"]
+
+
+def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes a notification message for every alert as the outbox."""
+    found = alerts.alert_notifications(spark, data_dir)
+    return service_table(spark, "alert_outbox").publish(rows=found)["rows"]
+
+
+def _beyond(offsets: list) -> Column:
+    """Whether a record lies beyond the given last offsets, one for each partition."""
+    beyond = ~F.col("partition").isin([row.partition for row in offsets])
+    for row in offsets:
+        beyond = beyond | ((F.col("partition") == row.partition) & (F.col("offset") > row.offset))
+    return beyond
+
+
+def update_report_totals(store: Published, trends: DataFrame, sentiments: DataFrame) -> DataFrame:
+    """Adds the records of both topics that no earlier run has covered to the stored totals.
+
+    The totals and the last covered offset of each partition are published together, so a run
+    counts each record once or, if it fails, changes neither.  Records that arrive during a run
+    wait for the next; a run without new records publishes nothing.  Returns the totals: per
+    hashtag the sums over its trend records and the number of its sentiment events by label.
+    """
+    topics = {"trends": trends, "sentiments": sentiments}
+    covered = store.read("covered", COVERED_SCHEMA).collect()
+    fresh, reached = {}, []
+    for name, records in topics.items():
+        known = [row for row in covered if row.topic == name]
+        fresh[name] = records.where(_beyond(known))
+        last = fresh[name].groupBy("partition").agg(F.max("offset").alias("offset")).collect()
+        fresh[name] = fresh[name].where(~_beyond(last))
+        moved = {row.partition for row in last}
+        reached += [(name, row.partition, row.offset) for row in last]
+        reached += [tuple(row) for row in known if row.partition not in moved]
+    stored = store.read("totals", TOTALS_SCHEMA)
+    if sorted(reached) == sorted(map(tuple, covered)):
+        return stored
+    parts = [report_ops.hashtag_totals(rec.decode_trend_events(fresh["trends"], keep=())),
+             sentiment_ops.sentiment_by_hashtag(rec.decode_sentiment_events(fresh["sentiments"], keep=()))]
+    rows = stored.unionByName(parts[0], allowMissingColumns=True).unionByName(
+        parts[1], allowMissingColumns=True)
+    counts = ("windows_appeared", "positivo", "negativo", "neutro")
+    totals = rows.groupBy("hashtag").agg(
+        F.sum("total_posts").alias("total_posts"), F.sum("total_likes").alias("total_likes"),
+        *[F.coalesce(F.sum(c), F.lit(0).cast("bigint")).alias(c) for c in counts])
+    offsets = store.spark.createDataFrame(reached, COVERED_SCHEMA)
+    return store.publish(totals=totals, covered=offsets)["totals"]
+
+
+def hashtag_report_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report totals of every hashtag, kept between runs over the same folder of topics."""
+    folder = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return update_report_totals(service_table(spark, f"hashtag_totals/{folder}"),
+                                tables.topic(spark, data_dir, "trend_records"),
+                                tables.topic(spark, data_dir, "sentiment_records"))

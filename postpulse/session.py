@@ -16,10 +16,14 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+#: Keeps the state of streams on local disk and in the checkpoint, instead of in memory.
+STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass":
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
 
 def build_session(app_name: str = "postpulse", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """Return a session with UTC time, adaptive execution and no web UI."""
+    """Return a session with UTC time, adaptive execution, stream state on disk and no web UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -30,6 +34,8 @@ def build_session(app_name: str = "postpulse", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    for key, value in STATE_ON_DISK.items():
+        builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
@@ -61,11 +67,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as it wants it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    files, hadoop_path = file_system(spark, path)
+    return files.exists(hadoop_path)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

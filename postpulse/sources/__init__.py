@@ -7,8 +7,6 @@ folders of Parquet files holding the same record columns (``key``, ``value``,
 
 from postpulse.sources.serving import read_serving_jdbc, read_serving_table
 from postpulse.sources.topics import (
-    arrival_slices,
-    land_topic_slices,
     read_topic,
     read_topic_kafka,
     stream_topic,
@@ -16,6 +14,6 @@ from postpulse.sources.topics import (
 )
 
 __all__ = [
-    "arrival_slices", "land_topic_slices", "read_serving_jdbc", "read_serving_table", "read_topic",
-    "read_topic_kafka", "stream_topic", "stream_topic_kafka",
+    "read_serving_jdbc", "read_serving_table", "read_topic", "read_topic_kafka", "stream_topic",
+    "stream_topic_kafka",
 ]

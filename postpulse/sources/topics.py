@@ -8,9 +8,9 @@ way the batch reports read it (earliest to latest offset in every partition).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postpulse.schemas import TOPIC_RECORD_SCHEMA
+from postpulse.session import file_system
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
@@ -39,10 +39,8 @@ def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str) ->
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    files, hadoop_path = file_system(spark, path)
+    return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isFile()
 
 
 def stream_topic(spark: SparkSession, path: str,
@@ -73,38 +71,3 @@ def stream_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
             .option("subscribe", topic)
             .option("startingOffsets", starting_offsets)
             .load())
-
-
-def arrival_slices(records: DataFrame, slices: int) -> list[DataFrame]:
-    """Splits topic records into ``slices`` consecutive arrival-time ranges.
-
-    Boundaries are approximate quantiles of the arrival time, so slices are of
-    similar size; slice ``i`` holds only arrivals before those of slice ``i+1``.
-    """
-    micros = F.unix_micros("timestamp")
-    bounds = records.select(micros.alias("t")).approxQuantile(
-        "t", [i / slices for i in range(1, slices)], 0.001)
-    index = F.lit(0)
-    for b in bounds:
-        index = index + (micros >= F.lit(int(b))).cast("int")
-    tagged = records.withColumn("_slice", index)
-    return [tagged.where(F.col("_slice") == i).drop("_slice") for i in range(slices)]
-
-
-def land_topic_slices(slices: list[DataFrame], folder: str, start: int = 0,
-                      files_per_slice: int | None = None) -> int:
-    """Writes record slices, one after another, as sub-folders of a landing folder.
-
-    Each slice is written by ``files_per_slice`` parallel tasks (default: the
-    session's default parallelism).  Streaming ``folder + "/*"`` with
-    ``stream_topic(..., max_files_per_trigger=files_per_slice)`` then replays
-    the topic in arrival order as new files, about one slice per micro-batch.
-    ``start`` numbers the sub-folders, so more slices can land later.  Returns
-    the number of files per slice.
-    """
-    if not slices:
-        return files_per_slice or 1
-    n = files_per_slice or slices[0].sparkSession.sparkContext.defaultParallelism
-    for i, part in enumerate(slices, start):
-        part.repartition(n).write.mode("errorifexists").parquet(f"{folder}/batch-{i:05d}")
-    return n

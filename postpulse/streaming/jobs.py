@@ -5,17 +5,18 @@ sink runs as its own query with its own checkpoint, so a restart resumes each
 sink's offsets (and, for trends, its window state) independently.  Sinks write
 through ``foreachBatch`` with idempotent table writes (``sinks``).
 
+Where results go is up to the caller: ``sinks`` gives the sinks for topics and serving tables and
+the checkpoint of each query (``FolderSinks`` or ``ServiceSinks``).
+
 Triggers default to every 10 seconds; ``AVAILABLE_NOW`` processes what is
 available and stops, which batch back-fills and tests use.
 """
 
 from __future__ import annotations
 
-import os
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators import alerts as alert_ops
@@ -23,68 +24,28 @@ from postpulse.operators import records as rec
 from postpulse.operators import sentiment as sentiment_ops
 from postpulse.operators import serving as serving_ops
 from postpulse.operators import trends as trend_ops
-from postpulse.operators.posts import prepare_posts
-from postpulse.schemas import ALERTS_TOPIC, SENTIMENT_TOPIC, TRENDS_TOPIC
+from postpulse.operators.activity import SESSION_GAP_SECONDS
+from postpulse.operators.posts import prepare_posts, with_event_time
+from postpulse.schemas import ALERTS_TOPIC, POST_FIELDS, SENTIMENT_TOPIC, TRENDS_TOPIC
+from postpulse.streaming.keyed_table import KeyedTable
 from postpulse.streaming.sinks import (
     TOPIC_FOLDER_SCHEMA,
     BatchCounter,
+    BatchSink,
+    FolderSinks,
     counted,
     read_written,
-    table_folder_sink,
-    topic_folder_sink,
 )
 
+TREND_TABLE, SENTIMENT_TABLE = "trending_hashtags", "sentiment_analysis"
+ALERT_TABLE, OUTBOX_TABLE, COUNTS_TABLE = "alert_events", "alert_outbox", "micro_batch_counts"
+
 EVERY_10_SECONDS = {"processingTime": "10 seconds"}
 AVAILABLE_NOW = {"availableNow": True}
 
 
-@dataclass
-class SinkFolders:
-    """Where the offline sinks write: topics, serving tables, outbox, counts."""
-
-    root: str
-
-    def _p(self, *parts: str) -> str:
-        return os.path.join(self.root, *parts)
-
-    @property
-    def trend_topic(self) -> str:
-        return self._p("topics", TRENDS_TOPIC)
-
-    @property
-    def sentiment_topic(self) -> str:
-        return self._p("topics", SENTIMENT_TOPIC)
-
-    @property
-    def alert_topic(self) -> str:
-        return self._p("topics", ALERTS_TOPIC)
-
-    @property
-    def trend_table(self) -> str:
-        return self._p("tables", "trending_hashtags")
-
-    @property
-    def sentiment_table(self) -> str:
-        return self._p("tables", "sentiment_analysis")
-
-    @property
-    def alert_table(self) -> str:
-        return self._p("tables", "alert_events")
-
-    @property
-    def outbox(self) -> str:
-        return self._p("tables", "alert_outbox")
-
-    @property
-    def counts(self) -> str:
-        return self._p("tables", "micro_batch_counts")
-
-    def checkpoint(self, name: str) -> str:
-        return self._p("checkpoints", name)
-
-
-def _start(df: DataFrame, name: str, sink, checkpoint: str, trigger: dict,
-           output_mode: str) -> StreamingQuery:
+def start_query(df: DataFrame, name: str, sink: BatchSink, checkpoint: str, trigger: dict,
+                output_mode: str = "append") -> StreamingQuery:
     return (df.writeStream.queryName(name)
             .outputMode(output_mode)
             .option("checkpointLocation", checkpoint)
@@ -106,7 +67,7 @@ def trend_updates(records: DataFrame, watermark: str | None = None) -> DataFrame
     return trend_ops.trending_windows(posts)
 
 
-def start_trend_detection(records: DataFrame, folders: SinkFolders,
+def start_trend_detection(records: DataFrame, sinks: FolderSinks,
                           trigger: dict = EVERY_10_SECONDS, watermark: str | None = None,
                           counter: BatchCounter | None = None) -> list[StreamingQuery]:
     """Trend changelog to the trend topic, and trend rows to the serving table."""
@@ -116,17 +77,16 @@ def start_trend_detection(records: DataFrame, folders: SinkFolders,
                   .withColumn("total_posts", F.col("total_posts").cast("int"))
                   .withColumn("created_at", F.current_timestamp()))
     return [
-        _start(topic_rows, "trend_topic",
-               counted("trend_topic", topic_folder_sink(folders.trend_topic, TRENDS_TOPIC),
-                       counter),
-               folders.checkpoint("trend_topic"), trigger, "update"),
-        _start(table_rows, "trend_table",
-               counted("trend_table", table_folder_sink(folders.trend_table), counter),
-               folders.checkpoint("trend_table"), trigger, "update"),
+        start_query(topic_rows, "trend_topic",
+                    counted("trend_topic", sinks.topic(TRENDS_TOPIC), counter),
+                    sinks.checkpoint("trend_topic"), trigger, "update"),
+        start_query(table_rows, "trend_table",
+                    counted("trend_table", sinks.table(TREND_TABLE), counter),
+                    sinks.checkpoint("trend_table"), trigger, "update"),
     ]
 
 
-def start_sentiment_analysis(records: DataFrame, folders: SinkFolders,
+def start_sentiment_analysis(records: DataFrame, sinks: FolderSinks,
                              trigger: dict = EVERY_10_SECONDS,
                              counter: BatchCounter | None = None) -> list[StreamingQuery]:
     """Sentiment events to their topic, and labelled rows to the serving table."""
@@ -134,17 +94,16 @@ def start_sentiment_analysis(records: DataFrame, folders: SinkFolders,
     table_rows = serving_ops.sentiment_rows(scored).withColumn(
         "created_at", F.current_timestamp())
     return [
-        _start(rec.encode_sentiment_events(scored), "sentiment_topic",
-               counted("sentiment_topic",
-                       topic_folder_sink(folders.sentiment_topic, SENTIMENT_TOPIC), counter),
-               folders.checkpoint("sentiment_topic"), trigger, "append"),
-        _start(table_rows, "sentiment_table",
-               counted("sentiment_table", table_folder_sink(folders.sentiment_table), counter),
-               folders.checkpoint("sentiment_table"), trigger, "append"),
+        start_query(rec.encode_sentiment_events(scored), "sentiment_topic",
+                    counted("sentiment_topic", sinks.topic(SENTIMENT_TOPIC), counter),
+                    sinks.checkpoint("sentiment_topic"), trigger, "append"),
+        start_query(table_rows, "sentiment_table",
+                    counted("sentiment_table", sinks.table(SENTIMENT_TABLE), counter),
+                    sinks.checkpoint("sentiment_table"), trigger, "append"),
     ]
 
 
-def start_alert_detection(records: DataFrame, folders: SinkFolders, recipient: str,
+def start_alert_detection(records: DataFrame, sinks: FolderSinks, recipient: str,
                           trigger: dict = EVERY_10_SECONDS,
                           counter: BatchCounter | None = None) -> list[StreamingQuery]:
     """Alerts to their topic, the serving table and the notification outbox."""
@@ -152,27 +111,26 @@ def start_alert_detection(records: DataFrame, folders: SinkFolders, recipient: s
     table_rows = alert_ops.alert_rows(alerts).withColumn("created_at", F.current_timestamp())
     notes = alert_ops.alert_notifications(alerts, recipient)
     return [
-        _start(rec.encode_alert_events(alerts), "alert_topic",
-               counted("alert_topic", topic_folder_sink(folders.alert_topic, ALERTS_TOPIC),
-                       counter),
-               folders.checkpoint("alert_topic"), trigger, "append"),
-        _start(table_rows, "alert_table",
-               counted("alert_table", table_folder_sink(folders.alert_table), counter),
-               folders.checkpoint("alert_table"), trigger, "append"),
-        _start(notes, "alert_outbox",
-               counted("alert_outbox", table_folder_sink(folders.outbox), counter),
-               folders.checkpoint("alert_outbox"), trigger, "append"),
+        start_query(rec.encode_alert_events(alerts), "alert_topic",
+                    counted("alert_topic", sinks.topic(ALERTS_TOPIC), counter),
+                    sinks.checkpoint("alert_topic"), trigger, "append"),
+        start_query(table_rows, "alert_table",
+                    counted("alert_table", sinks.table(ALERT_TABLE), counter),
+                    sinks.checkpoint("alert_table"), trigger, "append"),
+        start_query(notes, "alert_outbox",
+                    counted("alert_outbox", sinks.table(OUTBOX_TABLE), counter),
+                    sinks.checkpoint("alert_outbox"), trigger, "append"),
     ]
 
 
-def start_all(records: DataFrame, folders: SinkFolders, recipient: str,
+def start_all(records: DataFrame, sinks: FolderSinks, recipient: str,
               trigger: dict = EVERY_10_SECONDS, watermark: str | None = None,
               count_batches: bool = True) -> list[StreamingQuery]:
     """Starts the three analyses with all seven sinks over one post stream."""
-    counter = BatchCounter(folders.counts) if count_batches else None
-    return (start_trend_detection(records, folders, trigger, watermark, counter)
-            + start_sentiment_analysis(records, folders, trigger, counter)
-            + start_alert_detection(records, folders, recipient, trigger, counter))
+    counter = BatchCounter(sinks.table_path(COUNTS_TABLE)) if count_batches else None
+    return (start_trend_detection(records, sinks, trigger, watermark, counter)
+            + start_sentiment_analysis(records, sinks, trigger, counter)
+            + start_alert_detection(records, sinks, recipient, trigger, counter))
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery],
@@ -199,20 +157,105 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery],
                 raise q.exception()
 
 
+def query_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What a stream remembers: a key and a value for each group, as of its last micro-batch."""
+    return spark.read.format("statestore").load(checkpoint).select("key", "value")
+
+
 def decode_trend_topic(spark: SparkSession, path: str) -> DataFrame:
-    """Trend changelog records written by the trend stream, decoded with batch ids."""
+    """Trend changelog records written by the trend stream, decoded, with time and batch id."""
     schema = ("hashtag string, post_count bigint, total_likes bigint, "
               "window_start timestamp, window_end timestamp")
     parsed = F.from_json(F.col("value").cast("string"), schema,
                          {"timestampFormat": rec.WIRE_TIMESTAMP_FORMAT})
-    return read_written(spark, path, TOPIC_FOLDER_SCHEMA).select("batch_id", parsed.alias("t")).select(
-        "batch_id", "t.*")
+    return (read_written(spark, path, TOPIC_FOLDER_SCHEMA)
+            .select("timestamp", "batch_id", parsed.alias("t")).select("timestamp", "batch_id", "t.*"))
 
 
 def final_trends(spark: SparkSession, trend_topic_path: str) -> DataFrame:
     """The last emitted running total of every trending window."""
     events = decode_trend_topic(spark, trend_topic_path)
-    best = F.max(F.struct("batch_id", "post_count", "total_likes", "window_end"))
+    best = F.max(F.struct("timestamp", "batch_id", "post_count", "total_likes", "window_end"))
     return (events.groupBy("hashtag", "window_start").agg(best.alias("b"))
             .select("hashtag", "window_start", "b.window_end", "b.post_count",
                     "b.total_likes"))
+
+
+def start_keyed_table(updates: DataFrame, table: KeyedTable, name: str, checkpoint: str,
+                      trigger: dict = EVERY_10_SECONDS, output_mode: str = "update"
+                      ) -> StreamingQuery:
+    """Keep a table with one row per key up to date with what a stream emits."""
+    return start_query(updates, name, table.write, checkpoint, trigger, output_mode)
+
+
+def first_arrivals(records: DataFrame) -> DataFrame:
+    """The first arrival of each distinct record of a stream: key, value, arrival, partition, offset.
+
+    Producers send a record again when they miss its receipt; records with equal key and value are
+    one.  Use it in update mode.  The state holds each distinct record once, with where it first
+    arrived, so later batches and restarts recognise it.  A retry emits nothing, unless it arrived
+    before the one that was emitted, because the stream was not read in order of arrival.
+    """
+    first = F.min(F.struct("timestamp", "partition", "offset", "read_at")).alias("first")
+    return (records.withColumn("read_at", F.current_timestamp())  # the same for a whole batch
+            .groupBy("key", "value").agg(first)
+            .where(F.col("first.read_at") == F.current_timestamp())
+            .select("key", "value", F.col("first.timestamp").alias("arrival"), "first.partition",
+                    "first.offset"))
+
+
+def record_digest() -> F.Column:
+    """A digest of a record's key and value; null and empty ones differ."""
+    parts = [F.coalesce(F.hex(c), F.lit("-")) for c in ("key", "value")]
+    return F.sha2(F.concat_ws(":", *parts), 256)
+
+
+DISTINCT_RECORD_SCHEMA = T.StructType(
+    [T.StructField("record", T.StringType()), T.StructField("arrival", T.TimestampType()),
+     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())])
+
+
+def distinct_records_table(spark: SparkSession, path: str, columns: T.StructType) -> KeyedTable:
+    """A table of what first arrivals hold, with one row per distinct record."""
+    return KeyedTable(spark, path, T.StructType(DISTINCT_RECORD_SCHEMA.fields + columns.fields),
+                      ["record"], ["arrival", "partition", "offset"], first_wins=True)
+
+
+def stored_posts(records: DataFrame) -> DataFrame:
+    """Rows of the table of raw posts, each post once: see ``first_arrivals``.
+
+    Records of which no field can be read are left out.  ``hashtags`` holds the post's own hashtag
+    field, if it has one; tags inside its text are not taken.
+    """
+    first = first_arrivals(records).withColumn("record", record_digest())
+    posts = with_event_time(rec.decode_posts(first, keep=("record", "arrival", "partition", "offset")))
+    some = F.coalesce(*[F.col(f) for f in POST_FIELDS]).isNotNull()
+    return posts.where(some).select(
+        "record", "arrival", "partition", "offset", F.col("user").alias("username"), "text",
+        F.array_compact(F.array("hashtag")).alias("hashtags"), F.col("event_time").alias("timestamp"))
+
+
+RAW_POST_SCHEMA = T.StructType(
+    [T.StructField("username", T.StringType()), T.StructField("text", T.StringType()),
+     T.StructField("hashtags", T.ArrayType(T.StringType())),
+     T.StructField("timestamp", T.TimestampType())])
+
+
+def closed_sessions(posts: DataFrame, delay: str = "6 hours",
+                    gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of each user's posts, emitted once the watermark has closed them.
+
+    ``posts`` have ``user`` and ``event_time`` in whole seconds.  A session ends when ``gap_seconds``
+    pass without a post.  The watermark trails the latest post by ``delay``; a session is emitted,
+    and its state dropped, when it lies beyond the session's end.  Use it in append mode.
+    Posts older than the watermark are dropped.
+    """
+    # Spark joins posts that are exactly a gap apart; half a second less keeps them apart.
+    window = F.session_window("event_time", f"{gap_seconds * 1000 - 500} milliseconds")
+    return (posts.where(F.col("user").isNotNull() & F.col("event_time").isNotNull())
+            .withWatermark("event_time", delay)
+            .groupBy("user", window.alias("session"))
+            .agg(F.count(F.lit(1)).alias("posts"))
+            .select("user", F.col("session.start").alias("session_start"),
+                    (F.col("session.end") + F.expr("INTERVAL 500 MILLISECONDS")).alias("session_end"),
+                    "posts"))

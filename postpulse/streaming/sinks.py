@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.session import path_exists
@@ -70,41 +70,40 @@ class BatchCounter:
             "sink", "batch_id", "rows")
 
 
-def counted(name: str, write: Callable[[DataFrame, int], None],
-            counter: BatchCounter | None = None) -> BatchSink:
+def counted(name: str, write: BatchSink, counter: BatchCounter | None = None) -> BatchSink:
     """Wraps a write so that the row counts of non-empty batches are recorded.
 
-    Empty batches are written as well, so that a quiet stream still has a table.
-
-    The batch is cached once so counting and writing do not evaluate it twice.
+    Rows are counted while they are written.  Empty batches are written as well, so that a quiet
+    stream still has a table.
     """
+    if counter is None:
+        return write
+
     def sink(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.persist()
-        try:
-            rows = batch_df.count()
-            write(batch_df, batch_id)
-            if counter is not None and rows:
-                counter.record(batch_df.sparkSession, name, batch_id, rows)
-        finally:
-            batch_df.unpersist()
+        written = Observation()
+        write(batch_df.observe(written, F.count(F.lit(1)).alias("rows")), batch_id)
+        if rows := written.get.get("rows"):
+            counter.record(batch_df.sparkSession, name, batch_id, rows)
     return sink
 
 
 #: Columns of a topic that a folder sink writes.
-TOPIC_FOLDER_SCHEMA = "key binary, value binary, topic string, run string, batch_id bigint"
+TOPIC_FOLDER_SCHEMA = ("key binary, value binary, topic string, timestamp timestamp, run string, "
+                       "batch_id bigint")
 
 
-def topic_folder_sink(path: str, topic: str) -> Callable[[DataFrame, int], None]:
-    """Publishes [key, value] records to a topic kept as a Parquet folder."""
+def topic_folder_sink(path: str, topic: str) -> BatchSink:
+    """Publishes [key, value] records, with the time of writing, to a topic kept as a folder."""
     def write(batch_df: DataFrame, batch_id: int) -> None:
         records = batch_df.select(F.col("key").cast("binary").alias("key"),
                                   F.col("value").cast("binary").alias("value"),
-                                  F.lit(topic).alias("topic"))
+                                  F.lit(topic).alias("topic"),
+                                  F.current_timestamp().alias("timestamp"))
         write_batch_partition(records, path, batch_id)
     return write
 
 
-def kafka_topic_sink(bootstrap_servers: str, topic: str) -> Callable[[DataFrame, int], None]:
+def kafka_topic_sink(bootstrap_servers: str, topic: str) -> BatchSink:
     """Publishes [key, value] records to Kafka (at least once).
 
     Needs the Kafka connector on the classpath.
@@ -118,7 +117,7 @@ def kafka_topic_sink(bootstrap_servers: str, topic: str) -> Callable[[DataFrame,
     return write
 
 
-def table_folder_sink(path: str, run: str | None = None) -> Callable[[DataFrame, int], None]:
+def table_folder_sink(path: str, run: str | None = None) -> BatchSink:
     """Appends rows to a serving table kept as a Parquet folder, idempotently."""
     def write(batch_df: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch_df, path, batch_id, run=run)
@@ -126,19 +125,49 @@ def table_folder_sink(path: str, run: str | None = None) -> Callable[[DataFrame,
 
 
 def jdbc_table_sink(url: str, table: str,
-                    properties: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
+                    properties: dict[str, str] | None = None) -> BatchSink:
     """Appends rows to a JDBC table (at least once: a replay appends again)."""
     def write(batch_df: DataFrame, batch_id: int) -> None:
         batch_df.write.mode("append").jdbc(url, table, properties=properties or {})
     return write
 
 
-def read_latest_by_key(path: str, spark, keys: list[str], order: list[str]) -> DataFrame:
-    """Rows of a batch-partitioned table reduced to the latest row per key.
+class FolderSinks:
+    """Topics, serving tables and checkpoints as folders below a root; no rows are written twice."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def topic_path(self, topic: str) -> str:
+        return f"{self.root}/topics/{topic}"
+
+    def table_path(self, table: str) -> str:
+        return f"{self.root}/tables/{table}"
+
+    def checkpoint(self, query: str) -> str:
+        return f"{self.root}/checkpoints/{query}"
+
+    def topic(self, topic: str) -> BatchSink:
+        return topic_folder_sink(self.topic_path(topic), topic)
 
-    ``order`` gives the columns whose largest value marks the latest row.
+    def table(self, table: str) -> BatchSink:
+        return table_folder_sink(self.table_path(table))
+
+
+class ServiceSinks(FolderSinks):
+    """Topics on a Kafka broker and tables in a database; checkpoints stay below the root.
+
+    Both take a batch again when it is replayed after a failure.
     """
-    df = spark.read.parquet(path)
-    best = F.max(F.struct(*order, *[c for c in df.columns if c not in keys + order]))
-    reduced = df.groupBy(*keys).agg(best.alias("_best"))
-    return reduced.select(*keys, "_best.*")
+
+    def __init__(self, root: str, bootstrap_servers: str, database_url: str,
+                 database_properties: dict[str, str] | None = None):
+        super().__init__(root)
+        self.bootstrap_servers, self.database_url = bootstrap_servers, database_url
+        self.database_properties = database_properties
+
+    def topic(self, topic: str) -> BatchSink:
+        return kafka_topic_sink(self.bootstrap_servers, topic)
+
+    def table(self, table: str) -> BatchSink:
+        return jdbc_table_sink(self.database_url, table, self.database_properties)

@@ -8,7 +8,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from postpulse.schemas import TOPIC_RECORD_SCHEMA
+from postpulse.sources import stream_topic
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -36,3 +40,17 @@ def records(spark, values, keys=None, arrivals=None, partition=0, topic="raw-pos
 
 def at(seconds: float) -> dt.datetime:
     return BASE + dt.timedelta(seconds=seconds)
+
+
+def by_arrival(topic, parts):
+    """A topic's records in so many parts, each later than the one before."""
+    order = Window.orderBy("timestamp", "partition", "offset")
+    numbered = topic.withColumn("part", F.ntile(parts).over(order)).cache()
+    return [numbered.where(F.col("part") == i + 1).drop("part") for i in range(parts)]
+
+
+def landed(spark, folder, frames, first=0):
+    """Writes each frame as a file of its own and streams them all, one for each micro-batch."""
+    for i, frame in enumerate(frames, first):
+        frame.coalesce(1).write.parquet(f"{folder}/{i:05d}")
+    return stream_topic(spark, f"{folder}/*", max_files_per_trigger=1)

@@ -1,20 +1,10 @@
-"""Reports that are written, and the classifier compared with the word-list label."""
+"""The classifier compared with the word-list label."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from postpulse.plans import monitoring, reports
-
-
-def test_batch_reports_are_written_and_replaced(spark, odd):
-    for _ in range(2):  # a second run replaces the first one's report
-        rows = monitoring.batch_reports(spark, odd)
-    top = spark.table("top_hashtags_report")
-    assert sorted(top.collect()) == sorted(reports.top_hashtags(spark, odd).collect())
-    counts = {r["report"]: r["count"] for r in rows.groupBy("report").count().collect()}
-    assert counts["top_hashtags"] == top.count()
-    assert counts["sentiment_by_hashtag"] == spark.table("sentiment_by_hashtag_report").count()
+from postpulse.plans import monitoring
 
 
 def test_classifier_mostly_agrees_with_the_rule(spark, sf001):

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import functions as F
 
-from builders import at, post_value, records
+from builders import at, landed, post_value, records
 from postpulse.operators import records as rec
 from postpulse.operators import reports, sentiment, trends
 from postpulse.operators.posts import prepare_posts
+from postpulse.schemas import TRENDS_TOPIC
 from postpulse.session import run_folder
-from postpulse.sources import stream_topic
 from postpulse.streaming import jobs
+from postpulse.streaming.sinks import FolderSinks
 
 # Post times (seconds after the base time) of five micro-batches; the last post
 # is late: it belongs to the first windows but arrives after second 600.
@@ -78,22 +77,13 @@ def test_changelog_model_with_late_post(spark):
     assert (latest.total_posts, latest.windows_appeared) == (25, 3)
 
 
-def _land_batches(spark, folder, frames):
-    for i, frame in enumerate(frames):
-        frame.coalesce(1).write.parquet(os.path.join(folder, f"batch-{i:05d}"))
-
-
 def _stream_final(spark, watermark):
-    root = run_folder(spark, "test-late")
+    sinks = FolderSinks(run_folder(spark, "test-late"))
     frames = [records(spark, [post_value(seconds=t) for t in times], arrivals=arr)
               for times, arr in zip(BATCHES, ARRIVALS)]
-    _land_batches(spark, f"{root}/landing", frames)
-    folders = jobs.SinkFolders(root)
-    queries = jobs.start_trend_detection(
-        stream_topic(spark, f"{root}/landing/*", max_files_per_trigger=1), folders,
-        jobs.AVAILABLE_NOW, watermark=watermark)
-    jobs.await_all(spark, queries)
-    return _as_map(jobs.final_trends(spark, folders.trend_topic))
+    jobs.await_all(spark, jobs.start_trend_detection(
+        landed(spark, f"{sinks.root}/landing", frames), sinks, jobs.AVAILABLE_NOW, watermark=watermark))
+    return _as_map(jobs.final_trends(spark, sinks.topic_path(TRENDS_TOPIC)))
 
 
 def test_stream_without_watermark_counts_late_post(spark):
