@@ -6,12 +6,10 @@ bins borrow from full ones by optimal densification, so that two sets agree in a
 probability equal to their similarity, also when they are small.  Bins are joined into bands, and
 texts that agree in a whole band share a bucket.
 
-In a bucket, texts are compared with a centre only, not with each other, and first with the one
-that they share most buckets with, which settles most texts by a single pair.  Every pair is
-confirmed on the full sets.  Buckets that still hold several groups get more centres until a round
-finds no further link.  In a last round all their texts are centres, so that no pair of texts that
-share a bucket is left out.  Parity marks rule out most pairs before their texts are read: two sets
-differ in at least as many shingles as their marks differ in bits.
+Each text is first compared with one other only, a centre of its buckets that it shares most of
+them with.  These star-shaped edges join nearly all copies, whatever the size of a bucket.  What is
+left are texts of different groups that share a bucket; of these, bitmaps of their shingles rule
+out most before the texts are read again.  Every pair is confirmed on the full sets.
 Equal texts are one text from the start, whatever their number.
 """
 
@@ -27,15 +25,12 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import (LOWER_CASE, as_bytes, mix, span_hashes, window_hashes,
                                    word_bounds)
+from postpulse.llm.signature_trees import TREE_LEAVES, bitmap, tree_pairs
 from postpulse.llm.tables import packed, stored, utf8
 from postpulse.operators.graph import connected_components
 from postpulse.session import checkpoint_root
 
 BANDS, ROWS = 32, 6
-#: Parity marks have so many words of 64 bits.
-MARK_WORDS = 16
-#: The texts of a large bucket meet its centres in blocks of about so many.
-BLOCK_TEXTS = 1024
 
 
 def shingles(text: bytes, n: int) -> np.ndarray:
@@ -76,32 +71,37 @@ def band_keys(hashes: np.ndarray, bands: int, rows: int, donors: np.ndarray) ->
     return keys
 
 
-def parity_marks(hashes: np.ndarray) -> np.ndarray:
-    """For each of the bits, whether an odd number of hashes falls on it."""
-    bits = MARK_WORDS * 64
-    counts = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
-
-
 def _sketched(texts: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """Number of shingles, band keys and parity marks of each text (node, text)."""
+    """Number of shingles and band keys of each distinct text (node, text)."""
     def sketch(batches):
-        donors = _donors(bands * rows)
+        donors, seen = _donors(bands * rows), set()
         for batch in batches:
-            sizes, keys, marks = [], [], []
-            for text in batch.column(1):
+            nodes, sizes, keys = [], [], []
+            for node, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if node in seen:  # a copy of another text of this task
+                    continue
+                seen.add(node)
                 found = shingles(text.as_py(), n)
+                nodes.append(node)
                 sizes.append(len(found))
                 keys.append(band_keys(found, bands, rows, donors).view(np.int64)
                             if len(found) else None)
-                marks.append(parity_marks(found))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()),
-                 *(pa.array(x, pa.list_(pa.int64())) for x in (keys, marks))],
-                names=["node", "n_shingles", "bands", "marks"])
+                [pa.array(nodes, pa.binary()), pa.array(sizes, pa.int64()),
+                 pa.array(keys, pa.list_(pa.int64()))], names=["node", "n_shingles", "bands"])
 
-    return texts.mapInArrow(sketch, "node binary, n_shingles bigint, bands array<bigint>, "
-                                    "marks array<bigint>")
+    return (texts.mapInArrow(sketch, "node binary, n_shingles bigint, bands array<bigint>")
+            .dropDuplicates(["node"]))
+
+
+def text_bitmaps(texts: DataFrame, n: int) -> DataFrame:
+    """A bitmap of the shingles of each text (node, text), for ``signature_trees``."""
+    def sketch(batches):
+        for batch in batches:
+            bits = [bitmap(shingles(text.as_py(), n)) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.binary())],
+                                             names=["node", "bits"])
+    return texts.mapInArrow(sketch, "node binary, bits binary")
 
 
 def similar(n: int, percent: int):
@@ -118,84 +118,61 @@ def similar(n: int, percent: int):
     return confirm
 
 
-def first_pairs(sketches: DataFrame, percent: int) -> DataFrame:
-    """For each text the centre that it shares most buckets with: left, right, a, b.
+def shared_buckets(sketches: DataFrame) -> DataFrame:
+    """Texts in buckets that they share with others: bucket, node, size and n, the bucket's texts."""
+    members = sketches.select(F.explode("bands").alias("bucket"), "node", F.col("n_shingles").alias("size"))
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return members.join(shared, "bucket")
+
+
+def first_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """For each text the centre that it shares most buckets with: left and right.
 
-    A bucket's centre is its text that meets most others over all its buckets: of many edited
-    copies that is the original, which resembles them more than they do each other.
+    ``members`` is what ``shared_buckets`` gives.  A bucket's centre is its text that meets most
+    others over all its buckets: of many edited copies that is the original, which resembles them
+    more than they do each other.
     """
-    members = sketches.select("node", F.col("n_shingles").alias("size"),
-                              F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = members.join(shared, "bucket").groupBy("node").agg(F.sum("n").alias("met"))
-    centres = (sketches.join(met, "node")
-               .select("node", F.col("n_shingles").alias("size"), "met",
-                       F.explode("bands").alias("bucket"))
-               .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"),
-                                      F.max(F.struct("met", "node", "size")).alias("centre"))
-               .where("n > 1").select("bucket", "centre"))
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    centres = (members.join(met, "node").groupBy("bucket")
+               .agg(F.max(F.struct("met", "node", "size")).alias("centre")))
+    comparable = (100 * F.least("size", "centre.size") >= percent * F.greatest("size", "centre.size"))
     return (members.join(centres, "bucket")
-            .where((F.col("node") != F.col("centre.node"))
-                   & _comparable("size", "centre.size", percent))
+            .where((F.col("node") != F.col("centre.node")) & comparable)
             .groupBy("node", "centre").agg(F.count(F.lit(1)).alias("met"))
             .groupBy("node").agg(F.max(F.struct("met", "centre")).alias("best"))
             .select(F.least("node", "best.centre.node").alias("left"),
-                    F.greatest("node", "best.centre.node").alias("right")).distinct()
-            .withColumns({"a": F.col("left"), "b": F.col("right")}))
-
+                    F.greatest("node", "best.centre.node").alias("right")).distinct())
 
-def _comparable(size: str, other: str, percent: int) -> Column:
-    """Whether sets of these sizes can share so much of their union at all."""
-    return 100 * F.least(size, other) >= percent * F.greatest(size, other)
 
+def _linked(pairs: DataFrame, texts: DataFrame, confirm) -> DataFrame:
+    return (pairs.join(texts.toDF("left", "left_text"), "left")
+            .join(texts.toDF("right", "right_text"), "right")
+            .where(confirm("left_text", "right_text")).select("left", "right"))
 
-def _may_link(percent: int) -> Column:
-    """False where size and marks prove that a text and its centre share less of their union."""
-    differ = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("centre.marks")[i]))
-                 for i in range(MARK_WORDS))
-    return (_comparable("size", "centre.size", percent)
-            & ((100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("centre.size"))))
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups after links between texts: node and group."""
+    joined = (links.join(groups.toDF("left", "a"), "left").join(groups.toDF("right", "b"), "right")
+              .select("a", "b"))
+    merged = connected_components(joined, "a", "b").withColumnRenamed("node", "group")
+    return (groups.join(merged, "group", "left")
+            .select("node", F.coalesce("component", "group").alias("group")))
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """Buckets that hold texts of several groups, with their number of texts."""
-    return (members.groupBy("bucket")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("least"),
-                 F.max("group").alias("most"))
-            .where("least != most").select("bucket", "n"))
 
+def groups_of_members(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int,
+                      leaves: int = TREE_LEAVES) -> DataFrame:
+    """Groups of linked texts among those that share buckets: node and group.
 
-def _more_pairs(members: DataFrame, tested: DataFrame, attempt: int, percent: int,
-                every: bool) -> DataFrame:
-    """Pairs of texts of different groups that were not tested yet: left, right, a, b.
-
-    Each bucket with several groups has some centres, chosen by hash.  The first attempt has
-    about two and tests two groups by the one pair that meets most often, which is enough to join
-    large ones.  Later attempts test every pair, with 8 centres and eight times as many each time.
-    With ``every``, all texts are centres.
+    First each text is compared with one centre, which joins nearly all copies.  Then all other
+    texts of different groups that share a bucket are compared, but for those that bitmaps of
+    their shingles rule out (see ``signature_trees``).  ``texts`` has node and text of all members.
     """
-    centres = 2 if attempt == 1 else 8 ** (attempt - 1)
-    searched = (members.join(_open_buckets(members), "bucket")
-                .withColumn("blocks", F.floor(F.col("n") / BLOCK_TEXTS) + 1))
-    draw = F.pmod(F.xxhash64("node", "bucket", F.lit(attempt)), F.lit(1 << 20))
-    chosen = F.lit(True) if every else draw * F.col("n") < centres * (1 << 20)
-    centre = (searched.where(chosen)
-              .select("bucket", F.struct("node", "group", "size", "marks").alias("centre"),
-                      F.explode(F.sequence(F.lit(1).cast("bigint"), "blocks")).alias("block")))
-    one, other = F.struct("node", "group"), F.struct("centre.node", "centre.group")
-    pairs = (searched.withColumn("block", F.pmod(F.xxhash64("node"), "blocks") + 1)
-             .join(centre, ["bucket", "block"])
-             .where((F.col("group") != F.col("centre.group")) & _may_link(percent))
-             .select(F.least(one, other).alias("x"), F.greatest(one, other).alias("y"))
-             .select(F.col("x.node").alias("left"), F.col("y.node").alias("right"),
-                     F.col("x.group").alias("a"), F.col("y.group").alias("b"))
-             .groupBy("left", "right", "a", "b").agg(F.count(F.lit(1)).alias("met"))
-             .join(tested, ["left", "right"], "left_anti"))
-    if attempt == 1:
-        pairs = (pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                 .agg(F.max(F.struct("met", "left", "right")).alias("best"))
-                 .select("best.left", "best.right", "a", "b"))
-    return pairs.select("left", "right", "a", "b")
+    confirm = similar(shingle_words, percent)
+    groups = texts.select("node", F.col("node").alias("group"))
+    groups = _merged(groups, _linked(first_pairs(members, percent), texts, confirm)).checkpoint()
+    trees = members.select(F.col("bucket").alias("band"), "node", "size").join(groups, "node")
+    pairs = tree_pairs(trees, stored(text_bitmaps(texts, shingle_words)), percent, leaves)
+    return _merged(groups, _linked(pairs, texts, confirm))
 
 
 def text_node(text: Column | str) -> Column:
@@ -212,37 +189,14 @@ def near_duplicate_texts(documents: DataFrame, text_column: str = "text", shingl
     n_shingles 0 and is linked with nothing.  Null texts count as empty.
     """
     checkpoint_root(documents.sparkSession)
-    texts = stored(documents.select(text_node(text_column).alias("node"),
-                                    utf8(text_column).alias("text")).dropDuplicates(["node"]))
+    texts = documents.select(text_node(text_column).alias("node"), utf8(text_column).alias("text"))
     sketches = stored(_sketched(texts, shingle_words, bands, rows))
-    confirm = similar(shingle_words, percent)
-    groups = sketches.select("node", F.col("n_shingles").alias("size"), F.col("node").alias("group"))
-    marks = sketches.select("node", "marks")
-    pairs, tested, attempt, every = first_pairs(sketches, percent), None, 0, False
-    while True:
-        judged = (pairs.join(texts.toDF("left", "left_text"), "left")
-                  .join(texts.toDF("right", "right_text"), "right")
-                  .select("left", "right", "a", "b",
-                          confirm("left_text", "right_text").alias("linked")).checkpoint())
-        found, seen = judged.where("linked").select("a", "b"), judged.select("left", "right")
-        tested = seen if tested is None else tested.union(seen)
-        linked = not found.isEmpty()
-        if linked:
-            merged = connected_components(found, "a", "b").withColumnRenamed("node", "group")
-            groups = (groups.join(merged, "group", "left")
-                      .select("node", "size", F.coalesce("component", "group").alias("group"))
-                      .checkpoint())
-        if every:
-            break
-        if not attempt:
-            members = (sketches.select("node", F.explode("bands").alias("bucket"))
-                       .join(groups, "node"))
-            members = stored(members.join(_open_buckets(members), "bucket").select("bucket", "node"))
-        every = attempt > 1 and not linked
-        attempt += 1
-        pairs = _more_pairs(members.join(groups, "node").join(marks, "node"), tested, attempt,
-                            percent, every)
-    return groups.select("node", F.col("size").alias("n_shingles"), "group")
+    members = stored(shared_buckets(sketches))
+    texts = stored(texts.join(members.select("node").distinct(), "node", "left_semi")
+                   .dropDuplicates(["node"]))
+    groups = groups_of_members(members, texts, shingle_words, percent)
+    return (sketches.join(groups, "node", "left")
+            .select("node", "n_shingles", F.coalesce("group", "node").alias("group")))
 
 
 def near_duplicate_documents(documents: DataFrame, id_column: str = "doc_id",

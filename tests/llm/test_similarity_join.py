@@ -7,7 +7,8 @@ import random
 import numpy as np
 import pytest
 
-from postpulse.llm.similarity_join import candidate_pairs, similar_documents, similar_texts
+from postpulse.llm.signature_trees import candidate_pairs
+from postpulse.llm.similarity_join import similar_documents, similar_texts
 
 
 def test_no_pair_is_lost_on_the_way_down():
