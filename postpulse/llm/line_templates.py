@@ -7,18 +7,18 @@ fields; a line's constants make its template.  Lines are dropped when their temp
 across documents.
 
 Copies of one document would make all its lines recur.  Documents therefore count by a sketch,
-which copies share, and a template counts once for each sketch.  The sketch is the least hash of the
-document's other lines: the counted line itself, which unrelated documents share, has no part in it,
-nor have blank lines.
+which copies share, and a template counts once for each sketch.  The sketch is one sentence of the
+document's other lines, drawn by its hash, long ones more often: mostly one of the document's own
+text, not of another line that unrelated documents share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.decontamination import text_key
-from postpulse.llm.tables import packed, with_computed
+from postpulse.llm.tables import packed, stored, with_computed
 from postpulse.session import checkpoint_root
 
 FIELD = "<*>"
@@ -26,17 +26,30 @@ FIELD = "<*>"
 _VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
+def _drawn_sentence(line: Column) -> Column:
+    """One sentence of a line and its rank, the least of all; a sentence's chance is its length."""
+    def ranked(sentence: Column) -> Column:
+        hashed = F.xxhash64(sentence)
+        chance = (F.shiftrightunsigned(hashed, 11) + 1) / F.lit(float(1 << 53))
+        return F.struct((-F.ln(chance) / F.length(sentence)).alias("rank"), hashed.alias("hash"))
+
+    sentences = F.filter(F.split(line, r"[.!?]+\s*"), lambda x: F.length(F.btrim(x)) > 0)
+    return F.array_min(F.transform(sentences, ranked))
+
+
 def _masked_lines(documents: DataFrame, text_column: str) -> DataFrame:
-    """text_key, lines (with variable words masked) and the two least hashes of each text's lines."""
+    """text_key, lines (with variable words masked, each with its drawn sentence) and the two least
+    of these sentences."""
     text = F.col("text")
     masked = F.when(text.rlike("[0-9]"), F.regexp_replace(text, _VARIABLE, F.lit(FIELD))).otherwise(text)
     rows = documents.select(text_key(text_column).alias("text_key"),
                             F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    rows = with_computed(rows, lines=F.split(masked, "\n")).drop("text")
-    filled = F.filter("lines", lambda x: F.length(F.btrim(x)) > 0)
-    rows = with_computed(rows, hashes=F.transform(filled, lambda x: F.xxhash64(x)))
-    rows = with_computed(rows, least=F.array_min("hashes"))
-    return rows.withColumn("second", F.array_min(F.array_remove("hashes", F.col("least")))).drop("hashes")
+    lines = F.transform(F.split(masked, "\n"), lambda x: F.struct(
+        x.alias("line"), _drawn_sentence(x).alias("drawn")))
+    rows = with_computed(rows, lines=lines).drop("text")
+    rows = with_computed(rows, least=F.array_min("lines.drawn"))
+    return rows.withColumn("second", F.array_min(F.filter(
+        "lines.drawn", lambda x: x.isNotNull() & (x != F.col("least")))))
 
 
 def recurring_lines(documents: DataFrame, text_column: str = "text", leading: int = 3,
@@ -51,9 +64,10 @@ def recurring_lines(documents: DataFrame, text_column: str = "text", leading: in
     checkpoint_root(documents.sparkSession)
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
     lines = (_masked_lines(documents, text_column)
-             .select("text_key", "least", "second", F.posexplode("lines").alias("place", "line"))
-             .withColumn("sketch", F.when(F.xxhash64("line") == F.col("least"), F.col("second"))
-                         .otherwise(F.col("least")))
+             .select("text_key", "least", "second", F.posexplode("lines").alias("place", "entry"))
+             .select("text_key", "place", "entry.line",
+                     F.when(F.col("entry.drawn") == F.col("least"), F.col("second.hash"))
+                     .otherwise(F.col("least.hash")).alias("sketch"))
              .withColumn("line", F.btrim("line")).withColumn("n", spaces + 1)
              .where(F.col("n") >= least_words)
              .withColumns({"leaf": F.xxhash64("n", F.substring_index("line", " ", leading)),
@@ -65,7 +79,8 @@ def recurring_lines(documents: DataFrame, text_column: str = "text", leading: in
                 .where(F.col("n") >= least_documents).select(key))
 
     busy = placed.join(recurring(placed, "leaf"), "leaf").checkpoint()
-    wanted = busy.groupBy("line_key").agg(F.first("leaf").alias("leaf"))
+    # Written as a table, its size is known, and the lines needn't be shuffled to join a small one.
+    wanted = stored(busy.groupBy("line_key").agg(F.first("leaf").alias("leaf")))
     distinct_lines = (lines.select("line_key", "line", "n")
                       .join(wanted, "line_key").dropDuplicates(["line_key"]))
     words = (distinct_lines.select("line_key", "leaf", "n",
