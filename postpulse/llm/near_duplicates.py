@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import (LOWER_CASE, as_bytes, mix, span_hashes, window_hashes,
                                    word_bounds)
-from postpulse.llm.signature_trees import TREE_LEAVES, bitmap, tree_pairs
+from postpulse.llm.signature_trees import TREE_MEMBERS, tree_links
 from postpulse.llm.tables import packed, stored, utf8
 from postpulse.operators.graph import connected_components
 from postpulse.session import checkpoint_root
@@ -94,14 +94,14 @@ def _sketched(texts: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
             .dropDuplicates(["node"]))
 
 
-def text_bitmaps(texts: DataFrame, n: int) -> DataFrame:
-    """A bitmap of the shingles of each text (node, text), for ``signature_trees``."""
+def text_sets(texts: DataFrame, n: int) -> DataFrame:
+    """The shingles of each text (node, text), for ``signature_trees``."""
     def sketch(batches):
         for batch in batches:
-            bits = [bitmap(shingles(text.as_py(), n)) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.binary())],
-                                             names=["node", "bits"])
-    return texts.mapInArrow(sketch, "node binary, bits binary")
+            sets = [shingles(text.as_py(), n).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())],
+                                             names=["node", "hashes"])
+    return texts.mapInArrow(sketch, "node binary, hashes binary")
 
 
 def similar(n: int, percent: int):
@@ -160,7 +160,7 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def groups_of_members(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int,
-                      leaves: int = TREE_LEAVES) -> DataFrame:
+                      tree_members: int = TREE_MEMBERS) -> DataFrame:
     """Groups of linked texts among those that share buckets: node and group.
 
     First each text is compared with one centre, which joins nearly all copies.  Then all other
@@ -171,8 +171,7 @@ def groups_of_members(members: DataFrame, texts: DataFrame, shingle_words: int,
     groups = texts.select("node", F.col("node").alias("group"))
     groups = _merged(groups, _linked(first_pairs(members, percent), texts, confirm)).checkpoint()
     trees = members.select(F.col("bucket").alias("band"), "node", "size").join(groups, "node")
-    pairs = tree_pairs(trees, stored(text_bitmaps(texts, shingle_words)), percent, leaves)
-    return _merged(groups, _linked(pairs, texts, confirm))
+    return _merged(groups, tree_links(trees, text_sets(texts, shingle_words), percent, tree_members))
 
 
 def text_node(text: Column | str) -> Column:

@@ -1,9 +1,10 @@
-"""Signature trees: pairs of sets that may be similar, found without comparing all of them.
+"""Signature trees: links between similar sets, found without comparing all of them.
 
 A tree's leaves are sets, each with a bitmap of its members' hashes.  A node holds the combined (OR)
 bitmap of what is below it and the range of sizes.  Pairs of nodes are followed down from the roots
 for as long as the bits that both have still allow for enough common members.  Nodes also know the
-groups below them, so that sets already joined in one group give no pairs.
+groups below them, so that sets already joined in one group are not compared again.  Pairs of leaves that
+remain are compared in full, where they are: a task holds the sets of its trees.
 
 Spark deals the trees over its tasks; within a task all trees go down together as array operations.
 """
@@ -20,12 +21,13 @@ from pyspark.sql import functions as F
 
 #: Bits of a set's bitmap, children of a node, and pairs of nodes compared at once.
 BITS, FANOUT, PAIRS = 2048, 8, 1 << 15
-#: A tree with more leaves is cut into several, which meet each other in separate groups.
-TREE_LEAVES = 4096
+#: A tree whose sets have more members in all is cut into several, and each two of them are a group
+#: of their own, so that a task's memory has a limit.
+TREE_MEMBERS = 2_000_000
 
 
 def bitmap(hashes: np.ndarray) -> bytes:
-    """A bit for each shingle, several may have the same."""
+    """A bit for each hash; several may have the same."""
     bits = np.zeros(BITS, dtype=np.uint8)
     bits[(hashes % np.uint64(BITS)).astype(np.int64)] = 1
     return np.packbits(bits).tobytes()
@@ -105,26 +107,40 @@ def candidate_pairs(tree: np.ndarray, bits: np.ndarray, sizes: np.ndarray, group
         open_pairs.append((height - 1, x[once], y[once]))
 
 
+def _links(sets: list[np.ndarray], groups: np.ndarray, pairs: Iterator[tuple[np.ndarray, np.ndarray]],
+           percent: int) -> list[tuple[int, int]]:
+    """Linked pairs among the candidates, one for any two groups."""
+    found: dict[tuple[int, int], tuple[int, int]] = {}
+    for left, right in pairs:
+        for a, b in zip(left.tolist(), right.tolist()):
+            between = tuple(sorted((groups[a], groups[b])))
+            if between not in found:
+                x, y = sorted((sets[a], sets[b]), key=len)
+                place = np.searchsorted(y, x)
+                place[place == len(y)] = 0
+                shared = int(np.count_nonzero(y[place] == x))
+                if 100 * shared >= percent * (len(x) + len(y) - shared):
+                    found[between] = (a, b)
+    return list(found.values())
+
+
 def _traversed(percent: int):
-    """Candidate pairs of each partition, whose rows are sorted by trees that meet each other."""
-    def pairs_of(table: pa.Table) -> pa.RecordBatch:
-        nodes, groups = (np.frombuffer(b"".join(table.column(c).to_pylist()), "S16")
-                         for c in ("node", "group"))
-        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64)
+    """Links within each partition, whose rows are sorted by trees that meet each other."""
+    def links_of(table: pa.Table) -> pa.RecordBatch:
+        nodes = table.column("node").to_pylist()
+        groups = np.unique(np.array(table.column("group").to_pylist(), dtype="S16"), return_inverse=True)[1]
+        sets = [np.frombuffer(h.as_buffer(), np.uint64) for h in table.column("hashes")]
+        bits = np.frombuffer(b"".join(map(bitmap, sets)), np.uint64).reshape(len(sets), -1)
         keys = np.stack([table.column(c).to_numpy() for c in ("band", "one", "other", "part")], axis=1)
         start = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))
         tree, keys = np.cumsum(start) - 1, keys[start]
         same = np.flatnonzero(keys[:, 1] == keys[:, 2])
         meets = np.flatnonzero((keys[1:, :3] == keys[:-1, :3]).all(axis=1))
         roots = np.concatenate([np.stack([same, same], 1), np.stack([meets, meets + 1], 1)])
-        found = [np.empty((0, 2), dtype=np.int64)]
-        found += [np.stack(p, axis=1) for p in candidate_pairs(
-            tree, bits.reshape(len(nodes), -1), table.column("size").to_numpy(),
-            np.unique(groups, return_inverse=True)[1], roots, percent)]
-        digests = nodes.view("V16")
-        return pa.RecordBatch.from_arrays(
-            [pa.array([digests[i].tobytes() for i in side], pa.binary())
-             for side in np.concatenate(found).T], names=["left", "right"])
+        pairs = candidate_pairs(tree, bits, np.array([len(s) for s in sets]), groups, roots, percent)
+        links = _links(sets, groups, pairs, percent)
+        return pa.RecordBatch.from_arrays([pa.array([nodes[link[side]] for link in links], pa.binary())
+                                           for side in (0, 1)], names=["left", "right"])
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -136,32 +152,30 @@ def _traversed(percent: int):
             keys = np.stack([table.column(c).to_numpy() for c in ("band", "one", "other")], axis=1)
             complete = int(np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))[-1])
             if complete:  # the last group of trees may go on in the next batch
-                yield pairs_of(table.slice(0, complete))
-                held = table.slice(complete).combine_chunks().to_batches()
+                yield links_of(table.slice(0, complete))
+                held = table.slice(complete).to_batches()
         if held:
-            yield pairs_of(pa.Table.from_batches(held))
+            yield links_of(pa.Table.from_batches(held))
     return traverse
 
 
-def tree_pairs(trees: DataFrame, bitmaps: DataFrame, percent: int,
-               leaves: int = TREE_LEAVES) -> DataFrame:
-    """Pairs of texts of different groups that may be linked: left, right.
+def tree_links(trees: DataFrame, sets: DataFrame, percent: int, members: int = TREE_MEMBERS
+               ) -> DataFrame:
+    """Links between texts of different groups that share a tree: left, right.
 
-    ``trees`` has a row for each text in each tree: band, node, size, group.  ``bitmaps`` has node
-    and bits.
+    ``trees`` has a row for each text in each tree: band, node, size, group.  ``sets`` has node and
+    hashes, the sorted members of its set as bytes.  Of many links between two groups at least one
+    is returned.
     """
-    wanted = (trees.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("least"),
+    wanted = (trees.groupBy("band").agg(F.sum("size").alias("members"), F.min("group").alias("least"),
                                         F.max("group").alias("most"))
-              .where("least != most").select("band", F.floor((F.col("n") - 1) / leaves).alias("last")))
-    parts = F.sequence(F.lit(0).cast("bigint"), "last")
+              .where("least != most").select("band", F.floor(F.col("members") / members).alias("last")))
     rows = (trees.join(wanted, "band")
             .withColumn("part", F.pmod(F.xxhash64("node"), F.col("last") + 1))
-            .withColumn("with", F.explode(parts))
+            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), "last")))
             .select("band", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"),
                     "part", "group", "size", "node")
-            .join(bitmaps, "node"))
+            .join(sets, "node"))
     return (rows.repartition("band", "one", "other")
             .sortWithinPartitions("band", "one", "other", "part", "group", "size")
-            .mapInArrow(_traversed(percent), "left binary, right binary")
-            .select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-            .distinct())
+            .mapInArrow(_traversed(percent), "left binary, right binary"))

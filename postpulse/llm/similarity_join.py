@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.near_duplicates import (grouped_documents, groups_of_members, shared_buckets,
                                            shingles, text_node)
-from postpulse.llm.signature_trees import TREE_LEAVES
+from postpulse.llm.signature_trees import TREE_MEMBERS
 from postpulse.llm.tables import stored, utf8
 from postpulse.session import checkpoint_root
 
@@ -134,7 +134,7 @@ def _rarest(shared: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_texts(documents: DataFrame, text_column: str = "text", shingle_words: int = 5,
-                  percent: int = 80, tree_leaves: int = TREE_LEAVES) -> DataFrame:
+                  percent: int = 80, tree_members: int = TREE_MEMBERS) -> DataFrame:
     """One row per distinct text that has words: node (see ``text_node``), n_shingles and group.
 
     Two texts are linked when their shingle sets share at least ``percent`` of their union; a group
@@ -150,7 +150,7 @@ def similar_texts(documents: DataFrame, text_column: str = "text", shingle_words
     likely = counted.where(F.col("shared") >= F.floor((smallest * PROBE + 99) / 100)).select("node")
     texts = stored(texts.join(likely, "node", "left_semi").dropDuplicates(["node"]))
     sets = stored(_rarest(_shared_shingles(texts, shingle_words, percent, percent, bins), percent))
-    groups = groups_of_members(shared_buckets(sets), texts, shingle_words, percent, tree_leaves)
+    groups = groups_of_members(shared_buckets(sets), texts, shingle_words, percent, tree_members)
     return (counted.join(groups, "node", "left")
             .select("node", F.col("size").alias("n_shingles"), F.coalesce("group", "node").alias("group")))
 

@@ -34,8 +34,8 @@ def test_no_pair_is_lost_on_the_way_down():
     assert len(found) < n * n / 8
 
 
-@pytest.mark.parametrize("leaves", [4096, 100])
-def test_sets_that_are_almost_alike(spark, leaves):
+@pytest.mark.parametrize("members", [2_000_000, 20_000])
+def test_sets_that_are_almost_alike(spark, members):
     # Made-up texts: each replaces 8 of the same 200 words, so that few pairs share 80 %.
     draw = random.Random(5)
     places = [draw.sample(range(200), 8) for _ in range(700)]
@@ -50,7 +50,7 @@ def test_sets_that_are_almost_alike(spark, leaves):
     for i, j in np.argwhere(np.triu(100 * shared >= 80 * (2 * 199 - shared), 1)):
         group[group == group[j]] = group[i]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
-    found = similar_texts(docs, shingle_words=2, percent=80, tree_leaves=leaves)
+    found = similar_texts(docs, shingle_words=2, percent=80, tree_members=members)
     assert found.select("group").distinct().count() == len(set(group.tolist())) < len(places)
 
 
