@@ -167,10 +167,14 @@ def tree_links(trees: DataFrame, sets: DataFrame, percent: int, members: int = T
     hashes, the sorted members of its set as bytes.  Of many links between two groups at least one
     is returned.
     """
-    wanted = (trees.groupBy("band").agg(F.sum("size").alias("members"), F.min("group").alias("least"),
-                                        F.max("group").alias("most"))
-              .where("least != most").select("band", F.floor(F.col("members") / members).alias("last")))
-    rows = (trees.join(wanted, "band")
+    mixed = (trees.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+             .where("least != most"))
+    # Texts that are alike meet in many trees.  Trees between the same groups become one, so that
+    # each set is needed only once for them.
+    trees = (trees.join(mixed, "band")
+             .select(F.xxhash64("least", "most").alias("band"), "node", "size", "group").distinct())
+    parts = trees.groupBy("band").agg(F.floor(F.sum("size") / members).alias("last"))
+    rows = (trees.join(parts, "band")
             .withColumn("part", F.pmod(F.xxhash64("node"), F.col("last") + 1))
             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), "last")))
             .select("band", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"),
