@@ -48,3 +48,12 @@ def test_hourly_counts_hold_observed_hours_only(spark):
     row = learning.hashtag_volume_forecast(series).first()
     assert row.forecast_hour == dt.datetime(2026, 5, 4, 13)
     assert row.history_hours > 490_000 and 0 < row.forecast_posts < 2
+
+
+def test_posts_without_events_to_learn_from(spark, sf0001, tmp_path):
+    tables.topic(spark, sf0001, "post_records").write.parquet(str(tmp_path / "post_records.parquet"))
+    tables.topic(spark, sf0001, "sentiment_records").limit(0).write.parquet(
+        str(tmp_path / "sentiment_records.parquet"))
+    found = insights.sentiment_classifier_training(spark, str(tmp_path))
+    assert found.count() > 0 and found.where("predicted IS NOT NULL").isEmpty()
+    assert found.columns == insights.sentiment_classifier_training(spark, sf0001).columns
