@@ -9,10 +9,13 @@ lower-cased text, without word boundaries or accent folding.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Positive words of the sentiment rule (15); accented and plain spellings are
 # separate entries.
@@ -97,3 +100,26 @@ def is_alert(text: Column | str, sensitive: Column | str,
     text, sensitive = _col(text), _col(sensitive)
     flagged = F.coalesce(sensitive, F.lit("false")) == F.lit("true")
     return text.isNotNull() & (flagged | sensitive_phrase_match(text, phrases))
+
+
+@F.pandas_udf(StringType())
+def _decomposed(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: unicodedata.normalize("NFKD", text), na_action="ignore")
+
+
+def plain_letters(text: Column | str) -> Column:
+    """A text as lower-case letters and digits with single spaces between words.
+
+    Accents and invisible characters go, and styled letters become ordinary ones.  Only texts beyond
+    ASCII pass through Python, as Spark has no function for Unicode's compatibility forms.
+    """
+    text = _col(text)
+    letters = F.lower(F.coalesce(_decomposed(F.when(text.rlike(r"[^\x00-\x7F]"), text)), text))
+    letters = F.regexp_replace(letters, r"[\p{M}\p{Cf}]+", "")
+    return F.trim(F.regexp_replace(letters, r"[^\p{L}\p{N}]+", " "))
+
+
+def plain_phrase(phrase: str) -> str:
+    """What ``plain_letters`` makes of a phrase of letters and spaces."""
+    letters = unicodedata.normalize("NFKD", phrase).lower()
+    return " ".join("".join(c for c in letters if not unicodedata.combining(c)).split())

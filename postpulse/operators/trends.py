@@ -161,3 +161,32 @@ def hashtag_minute_counts(posts: DataFrame) -> DataFrame:
                  F.sum("like_count").cast("bigint").alias("total_likes"))
             .select("hashtag", F.col("minute.start").alias("minute_start"), "posts",
                     "total_likes"))
+
+
+def trend_episodes(posts: DataFrame, threshold: int = TREND_THRESHOLD) -> DataFrame:
+    """Overlapping or touching trending windows of each hashtag, joined into episodes.
+
+    Posts, users and likes of an episode count once, although each post is in several windows.  Posts
+    are reduced to one row per user and 10-second slot, and meet their episode through the slot, so a
+    hot hashtag is spread over its slots.  The ordered pass sees one row per trending window.
+    """
+    slide = F.expr(f"INTERVAL {WINDOW_SLIDE}")
+    before = Window.partitionBy("hashtag").orderBy("window_start")
+    previous_end = F.lag("window_end").over(before)
+    opens = F.when(previous_end.isNull() | (previous_end < F.col("window_start")), F.col("window_start"))
+    windows = (trending_windows(posts, threshold).withColumn("opens", opens)
+               .withColumn("episode_start", F.last("opens", ignorenulls=True).over(before)))
+    episodes = windows.groupBy("hashtag", "episode_start").agg(
+        F.max("window_end").alias("episode_end"), F.count(F.lit(1)).alias("windows"),
+        F.max("post_count").alias("peak_posts"))
+    slots = episodes.select("*", F.explode(F.sequence(
+        "episode_start", F.col("episode_end") - slide, slide)).alias("slot"))
+    per_user = (_windowed(posts, WINDOW_SLIDE, WINDOW_SLIDE)
+                .groupBy("hashtag", F.col("window.start").alias("slot"), "user")
+                .agg(F.count(F.lit(1)).alias("posts"), F.sum("like_count").alias("total_likes")))
+    keys = ["hashtag", "episode_start", "episode_end", "windows", "peak_posts"]
+    totals = F.sum("posts").alias("posts"), F.sum("total_likes").alias("total_likes")
+    return (per_user.join(slots, ["hashtag", "slot"])
+            .groupBy(*keys, "user").agg(*totals)
+            .groupBy(*keys).agg(*totals, F.count("user").alias("users"))
+            .select(*keys, "posts", "users", "total_likes"))

@@ -8,10 +8,12 @@ job returns the rows that it published.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.operators import erasure
 from postpulse.operators import posts as post_ops
 from postpulse.operators import records as rec
 from postpulse.operators import reports as report_ops
@@ -22,6 +24,8 @@ from postpulse.published import Published, service_table
 TOTALS_SCHEMA = ("hashtag string, total_posts bigint, total_likes bigint, windows_appeared bigint, "
                  "positivo bigint, negativo bigint, neutro bigint")
 COVERED_SCHEMA = "topic string, partition int, offset bigint"
+#: Users to erase when none are named.
+DEFAULT_ERASED = ("radio_vecinal_fm", "marcador_envivo")
 
 
 def _shown(report: DataFrame, *order) -> DataFrame:
@@ -130,3 +134,20 @@ def hashtag_report_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_report_totals(service_table(spark, f"hashtag_totals/{folder}"),
                                 tables.topic(spark, data_dir, "trend_records"),
                                 tables.topic(spark, data_dir, "sentiment_records"))
+
+
+def erase_users(store: Published, found: dict[str, DataFrame], users: Sequence[str]) -> DataFrame:
+    """Publishes the tables without these users' rows, all at once, and a list of the erased rows.
+
+    A run that fails leaves the current version as it was and can be repeated in full.  Earlier
+    versions, listed by ``store.superseded()``, still hold the erased rows until they are deleted.
+    """
+    left, erased = erasure.split_by_users(found, users)
+    return store.publish(**left, erased=erased)["erased"]
+
+
+def user_erasure(spark: SparkSession, data_dir: str, users: Sequence[str] = DEFAULT_ERASED) -> DataFrame:
+    """Erases the records of users who ask for it from every table; returns the erased rows' ids."""
+    found = {name: tables.topic(spark, data_dir, name) for name in erasure.TOPICS}
+    found |= {name: tables.serving(spark, data_dir, name) for name in erasure.ROW_IDS}
+    return erase_users(service_table(spark, "without_erased_users"), found, users)

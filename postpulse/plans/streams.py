@@ -30,7 +30,7 @@ from postpulse.schemas import (
     TRENDS_TOPIC,
 )
 from postpulse.session import run_folder
-from postpulse.sources import stream_topic
+from postpulse.sources import stream_files, stream_topic
 from postpulse.streaming import jobs
 from postpulse.streaming.keyed_table import KeyedTable
 from postpulse.streaming.sinks import (
@@ -216,3 +216,15 @@ def raw_posts_store(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.await_all(spark, [jobs.start_keyed_table(jobs.stored_posts(_stream(spark, data_dir)), table,
                                                   name, sinks.checkpoint(name), jobs.AVAILABLE_NOW)])
     return table.read().select("partition", "offset", *jobs.RAW_POST_SCHEMA.names)
+
+
+def overdue_alert_messages(spark: SparkSession, data_dir: str, limit: str = "15 minutes") -> DataFrame:
+    """Alert messages that the mail service didn't deliver in time, as a stream reported them."""
+    messages, receipts = (
+        stream_files(spark, tables.table_path(data_dir, name), tables.serving(spark, data_dir, name).schema)
+        for name in ("notification_outbox", "delivery_receipts"))
+    sinks, name = _sinks(spark, "overdue-messages"), "overdue_messages"
+    overdue = jobs.overdue_messages(messages, receipts, limit)
+    jobs.await_all(spark, [jobs.start_query(overdue, name, sinks.table(name), sinks.checkpoint(name),
+                                            jobs.AVAILABLE_NOW)])
+    return read_written(spark, sinks.table_path(name), overdue.schema).select(*overdue.columns)

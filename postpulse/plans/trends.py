@@ -49,3 +49,8 @@ def trending_sentiment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_ops.hashtag_minute_counts(tables.posts(spark, data_dir))
+
+
+def trend_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each hashtag trended, how long, and with how many posts, each counted once."""
+    return trend_ops.trend_episodes(tables.posts(spark, data_dir))

@@ -9,11 +9,12 @@ from postpulse.sources.serving import read_serving_jdbc, read_serving_table
 from postpulse.sources.topics import (
     read_topic,
     read_topic_kafka,
+    stream_files,
     stream_topic,
     stream_topic_kafka,
 )
 
 __all__ = [
-    "read_serving_jdbc", "read_serving_table", "read_topic", "read_topic_kafka", "stream_topic",
-    "stream_topic_kafka",
+    "read_serving_jdbc", "read_serving_table", "read_topic", "read_topic_kafka", "stream_files",
+    "stream_topic", "stream_topic_kafka",
 ]

@@ -8,6 +8,7 @@ way the batch reports read it (earliest to latest offset in every partition).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from postpulse.schemas import TOPIC_RECORD_SCHEMA
 from postpulse.session import file_system
@@ -45,7 +46,13 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 def stream_topic(spark: SparkSession, path: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Topic records as a stream from a folder (or single file) of Parquet files.
+    """Topic records as a stream; see ``stream_files``."""
+    return stream_files(spark, path, TOPIC_RECORD_SCHEMA, max_files_per_trigger)
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows as a stream from a folder (or single file) of Parquet files.
 
     New files are picked up as they land; ``max_files_per_trigger`` bounds the
     size of one micro-batch.
@@ -56,7 +63,7 @@ def stream_topic(spark: SparkSession, path: str,
         # A file stream lists a folder; a one-character glob class selects
         # exactly this file without making its parent the base path.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -259,3 +259,33 @@ def closed_sessions(posts: DataFrame, delay: str = "6 hours",
             .select("user", F.col("session.start").alias("session_start"),
                     (F.col("session.end") + F.expr("INTERVAL 500 MILLISECONDS")).alias("session_end"),
                     "posts"))
+
+
+def overdue_messages(messages: DataFrame, receipts: DataFrame, limit: str = "15 minutes") -> DataFrame:
+    """Outbox messages that were not delivered within ``limit``, emitted once that is certain.
+
+    A message is certain to be overdue when both streams have passed its deadline; it is emitted then
+    and its state dropped.  Messages arrive in order of ``created_at``, receipts in order of
+    ``reported_at``, in whole milliseconds.  Use it in append mode.  A receipt may come before its
+    message, so the state keeps the id and time of each delivery.
+    """
+    # Spark drops rows that are no later than the watermark.  Clocks that run a microsecond ahead keep
+    # rows as old as the latest of the batch before; a watermark has whole milliseconds.
+    ahead, wait = F.expr("INTERVAL 0.000001 SECONDS"), F.expr(f"INTERVAL {limit}")
+    sent = (messages.where("created_at IS NOT NULL")
+            .select("message_id", "username", "recipient", "created_at",
+                    (F.col("created_at") + ahead).alias("sent_clock"))
+            .withWatermark("sent_clock", "0 seconds"))
+    # All receipts move the clock: a filter that names its column stays behind the watermark.
+    delivered = (receipts.where("message_id IS NOT NULL AND reported_at IS NOT NULL")
+                 .select(F.col("message_id").alias("receipt_for"), "status",
+                         (F.col("reported_at") + ahead).alias("receipt_clock"))
+                 .withWatermark("receipt_clock", "0 seconds")
+                 .where(F.when(F.col("status") == "delivered", F.col("receipt_clock")).isNotNull())
+                 .drop("status"))
+    in_time = F.col("receipt_clock") < F.col("created_at") + wait + F.expr("INTERVAL 0.001 SECONDS")
+    return (sent.join(delivered, (F.col("message_id") == F.col("receipt_for")) & in_time, "left")
+            .where("receipt_for IS NULL")
+            .select("message_id", "username", "recipient", "created_at",
+                    # Made from the clock, as Spark forgets messages only if the join still has it.
+                    (F.col("sent_clock") - ahead + wait).alias("deadline")))
