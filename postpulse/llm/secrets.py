@@ -10,6 +10,8 @@ to be harmless, such as UUIDs; it never drops the known forms.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ ASSIGN = (r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?
 ASSIGN_LEAST = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+#: Unbroken strings; those that touch an assignment hold null characters.
+CANDIDATE = r"(?<![\x00A-Za-z0-9+/_=-])[\x00A-Za-z0-9+/_=-]{20,}"
 
 WINDOW = 20
 #: Least entropy in bits of the best window, by character class (log2(20) is 4.32).
@@ -35,16 +38,30 @@ ALLOWED = (
 )
 
 
-def _located(text: Column, pattern: str, group: int = 0) -> Column:
-    """All matches from left to right as structs of start, end (code points) and value.
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """What ``body`` makes of a value that is computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _pieces(text: Column, pattern: str, group: int = 0) -> Column:
+    """The text cut at all matches: structs of the gap before a match, the match and its group.
 
-    ``split`` and ``regexp_extract_all`` cut at the same matches, so the gaps and matches
-    before a match add up to its start.  ``value`` is the given group.
+    ``split`` and ``regexp_extract_all`` cut at the same matches; the last gap has no match.
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = whole if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("match"),
-                          value.alias("value"))
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("match"),
+                        value.alias("value"))
+
+
+def _located(text: Column, pattern: str, group: int = 0) -> Column:
+    """All matches from left to right as structs of start, end (code points) and value.
+
+    Starts are running sums of lengths.  Each match copies the list that it is added to, so n pieces
+    are summed in about sqrt(n) blocks, which then move to where they start.
+    """
+    nothing = F.array().cast("array<struct<start:bigint,end:bigint,value:string>>")
+    zero = F.lit(0).cast("bigint")
 
     def step(state, piece):
         start = state["at"] + F.length(piece["gap"])
@@ -55,12 +72,36 @@ def _located(text: Column, pattern: str, group: int = 0) -> Column:
                 start.alias("start"), end.alias("end"), piece["value"].alias("value"))))
             .alias("found")))
 
-    nothing = F.array().cast("array<struct<start:bigint,end:bigint,value:string>>")
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), nothing.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda s: s["found"])
+    def in_blocks(pieces):
+        size = F.ceil(F.sqrt(F.size(pieces))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(pieces), size), lambda first: F.aggregate(
+            F.slice(pieces, first, size), F.struct(zero.alias("at"), nothing.alias("found")), step))
+
+    def joined(blocks):
+        starts = F.aggregate(blocks, F.array(zero), lambda known, block: F.concat(
+            known, F.array(F.element_at(known, -1) + block["at"])))
+        return _with(starts, lambda at: F.flatten(F.transform(blocks, lambda block, i: F.transform(
+            block["found"], lambda m: F.struct(
+                (m["start"] + at[i]).alias("start"), (m["end"] + at[i]).alias("end"),
+                m["value"].alias("value"))))))
+
+    return F.when(text.rlike(pattern), _with(_with(_pieces(text, pattern, group), in_blocks), joined)
                   ).otherwise(nothing)
 
 
+def _without_assignments(text: Column) -> Column:
+    """The text with a null character for each one of an assignment, so that places stay."""
+    blank = F.lit("\0")
+
+    def masked(piece):
+        known = F.length(piece["value"]) >= ASSIGN_LEAST
+        return F.concat(F.translate(piece["gap"], "\0", " "), F.coalesce(
+            F.when(known, F.repeat(blank, F.length(piece["match"]))).otherwise(piece["match"]), F.lit("")))
+
+    return F.when(text.rlike(ASSIGN), F.array_join(F.transform(_pieces(text, ASSIGN, 1), masked), "")
+                  ).otherwise(F.translate(text, "\0", " "))
+
+
 def _count(window: Column, character: Column) -> Column:
     return F.length(window) - F.length(F.replace(window, character, F.lit("")))
 
@@ -131,9 +172,9 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
                      as_kind(_located(text, HEX), "hex"))
     rows = with_computed(
         documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")),
-        known=known, candidates=_located(text, CANDIDATE))
-    random = F.filter("candidates", lambda c: ~F.exists(
-        F.col("known"), lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))
-        & _suspicious(c["value"], thresholds))
+        known=known, candidates=_located(_without_assignments(text), CANDIDATE))
+    # Key ids and hexadecimal strings lie within one unbroken string, so it shows them by itself.
+    random = F.filter("candidates", lambda c: ~c["value"].rlike(f"\\x00|{ACCESS}|{HEX}")
+                      & _suspicious(c["value"], thresholds))
     return (with_computed(rows, spans=F.array_sort(F.concat("known", as_kind(random, "entropy"))))
             .select(F.col("id").alias(id_column), "spans"))
