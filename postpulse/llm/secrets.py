@@ -95,11 +95,11 @@ def _without_assignments(text: Column) -> Column:
 
     def masked(piece):
         known = F.length(piece["value"]) >= ASSIGN_LEAST
-        return F.concat(F.translate(piece["gap"], "\0", " "), F.coalesce(
+        return F.concat(F.replace(piece["gap"], blank, F.lit(" ")), F.coalesce(
             F.when(known, F.repeat(blank, F.length(piece["match"]))).otherwise(piece["match"]), F.lit("")))
 
     return F.when(text.rlike(ASSIGN), F.array_join(F.transform(_pieces(text, ASSIGN, 1), masked), "")
-                  ).otherwise(F.translate(text, "\0", " "))
+                  ).otherwise(F.replace(text, blank, F.lit(" ")))
 
 
 def _count(window: Column, character: Column) -> Column:
@@ -172,7 +172,7 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
                      as_kind(_located(text, HEX), "hex"))
     rows = with_computed(
         documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")),
-        known=known, candidates=_located(_without_assignments(text), CANDIDATE))
+        known=known, candidates=_with(_without_assignments(text), lambda rest: _located(rest, CANDIDATE)))
     # Key ids and hexadecimal strings lie within one unbroken string, so it shows them by itself.
     random = F.filter("candidates", lambda c: ~c["value"].rlike(f"\\x00|{ACCESS}|{HEX}")
                       & _suspicious(c["value"], thresholds))
