@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,18 @@ def test_restart_matches_uninterrupted_run(spark, sf0001, tmp_path):
     assert _same(restarted.select(TREND_COLUMNS), trends.trending_windows(spark, sf0001).select(TREND_COLUMNS))
 
 
+def test_restart_takes_the_rest_at_once(spark, tmp_path, monkeypatch):
+    # Made-up posts in 12 files, all in one trending window.
+    for i in range(12):
+        part = records(spark, [post_value(seconds=i)], partition=i)
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "post_records.parquet"))
+    sinks = FolderSinks(str(tmp_path / "sinks"))
+    monkeypatch.setattr(streams, "_sinks", lambda *_: sinks)
+    assert streams.trend_stream_restart(spark, str(tmp_path)).agg(F.max("post_count")).first()[0] == 12
+    batches = [f for f in os.listdir(f"{sinks.checkpoint('trend_topic')}/commits") if f.isdigit()]
+    assert 2 <= len(batches) < 12
+
+
 def test_replayed_batch_leaves_no_duplicates(spark, sf0001):
     table = streams.serving_sink_exactly_once(spark, sf0001)
     expected = sentiment.classified_posts(spark, sf0001).count()
