@@ -94,7 +94,9 @@ def alert_user_context(posts: DataFrame) -> DataFrame:
     """For every alert, the same user's posts of the 24 hours before it.
 
     Posts are summed per user and second, and each day also gets the rows of the day before.
-    A task therefore orders at most two days of seconds, however busy a user is.
+    A task therefore orders at most two days of seconds, however busy a user is.  By time of day, the
+    24 hours are what comes earlier on the same day and what doesn't on the day before, so running
+    sums give them; a frame of 24 hours would add up all its rows again for every second.
     """
     label = sentiment_label(lexicon_hits("text", POSITIVE_WORDS), lexicon_hits("text", NEGATIVE_WORDS))
     posts = (posts.where(F.col("user").isNotNull() & F.col("event_time").isNotNull())
@@ -104,15 +106,23 @@ def alert_user_context(posts: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("posts"), F.count_if("negative").alias("negative"),
                     F.count_if("alert").alias("alerts"))
                .withColumn("second", F.unix_seconds("event_time")))
-    day = F.floor(F.col("second") / DAY_SECONDS)
-    dealt = seconds.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
-        "day", day + F.col("later"))
-    before = (Window.partitionBy("user", "day").orderBy("second").rangeBetween(-DAY_SECONDS, -1))
-    context = (dealt.select("user", "event_time", "later", "alerts", *[
-        F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"prior_{c}")
-        for c in ("posts", "negative", "alerts")],
-        F.max("event_time").over(before).alias("previous_post"))
-        .where("later = 0 AND alerts > 0").drop("later", "alerts"))
+    day, counts = F.floor(F.col("second") / DAY_SECONDS), ("posts", "negative", "alerts")
+    dealt = (seconds.withColumn("time_of_day", F.col("second") - day * DAY_SECONDS)
+             .withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
+             .withColumn("day", day + F.col("later")))
+    whole = Window.partitionBy("user", "day")
+    earlier = whole.orderBy("time_of_day").rangeBetween(Window.unboundedPreceding, -1)
+    same_day, day_before = F.col("later") == 0, F.col("later") == 1
+    context = (dealt.select("user", "event_time", "second", "later", "alerts", *[
+        (F.coalesce(F.sum(F.when(same_day, F.col(c)).otherwise(-F.col(c))).over(earlier), F.lit(0))
+         + F.coalesce(F.sum(F.when(day_before, F.col(c))).over(whole), F.lit(0))).alias(f"prior_{c}")
+        for c in counts],
+        F.max(F.when(same_day, F.col("event_time"))).over(earlier).alias("today"),
+        F.max(F.when(day_before, F.col("event_time"))).over(whole).alias("yesterday"))
+        .where("later = 0 AND alerts > 0")
+        .withColumn("previous_post", F.coalesce("today", F.when(
+            F.unix_seconds("yesterday") >= F.col("second") - DAY_SECONDS, F.col("yesterday"))))
+        .drop("second", "later", "alerts", "today", "yesterday"))
     return (posts.where("alert").select("partition", "offset", "user", "event_time", "text")
             .join(context, ["user", "event_time"])
             .select("partition", "offset", "user", "event_time", "text", "prior_posts",
